@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import fourier_columns, signature_columns
+from demandcast.functions.errors import safe_corr
 
 
 class CalendarSignature(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -185,7 +186,7 @@ def correlation_ranking(rows: DataFrame, features: list[str], target: str,
     aggs = []
     for f in features:
         x = F.col(f).cast("double")
-        aggs.append(F.when(F.var_pop(x) > 0, F.abs(F.corr(x, y))).alias(f))
+        aggs.append(F.abs(safe_corr(x, y)).alias(f))
     wide = rows.agg(*aggs)
     stack = ", ".join(f"'{f}', `{f}`" for f in features)
     long = wide.selectExpr(f"stack({len(features)}, {stack}) AS (feature, abs_corr)")
