@@ -91,16 +91,19 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
 
     Values come from the copy with the smallest ``loaded_at`` (ties broken by
     the other columns); ``differing`` tells whether the copies disagree in any
-    column. Only order-independent aggregates are used (count, min, max,
-    min_by), so a line id with a huge number of copies is still combined
-    map-side.
+    column (compared through 64-bit hashes of the values). Only
+    order-independent aggregates are used (count, min, max, min_by), so a
+    line id with a huge number of copies is still combined map-side.
     """
     value_cols = [c for c in ORDER_LINE_COLUMNS if c != "line_id"]
     earliest = F.min_by(F.struct(*[F.col(c) for c in value_cols]),
                         F.struct(*[F.col(c) for c in ["loaded_at"] + value_cols]))
     aggs = [F.count(F.lit(1)).alias("copies"), earliest.alias("_first")]
+    # Copies are compared through 64-bit hashes of each column, which keeps the
+    # partial aggregates fixed-width instead of carrying every text column twice.
     for c in value_cols:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
+        h = F.xxhash64(F.col(c))
+        aggs += [F.min(h).alias(f"_min_{c}"), F.max(h).alias(f"_max_{c}"),
                  F.count(c).alias(f"_n_{c}")]
     grouped = lines.groupBy("line_id").agg(*aggs).where(F.col("copies") >= 2)
     differs = None
@@ -141,14 +144,35 @@ def late_arrival_profile(clean: DataFrame) -> DataFrame:
 def unknown_products(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Product codes of valid lines that the catalog lacks, with their volume.
 
-    Lines are aggregated per code first, so the anti join only sees one row
-    per distinct code; the join strategy is left to adaptive execution since
-    the catalog grows with the data.
+    Lines are aggregated per code first, so the join only sees one row per
+    distinct code; the join strategy is left to adaptive execution since the
+    catalog grows with the data.
     """
     per_code = clean.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("order_demand").alias("demand"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
-    catalog = products.select("product_code").where(F.col("product_code").isNotNull())
-    return per_code.join(catalog, "product_code", "left_anti")
+    catalog = (products.select("product_code").where(F.col("product_code").isNotNull())
+               .distinct().withColumn("_known", F.lit(True)))
+    # A left join plus a null test, not an anti join: the optimizer would push an
+    # anti join below the aggregate and shuffle every raw line (the hot product's
+    # lines into one partition) whenever the catalog is too large to broadcast.
+    return (per_code.join(catalog, "product_code", "left")
+            .where(F.col("_known").isNull()).drop("_known"))
+
+
+def category_mismatches(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Valid lines whose category differs from the catalog's, per product and category pair.
+
+    Lines are aggregated per (product, line category) before the join, so the
+    join sees one row per distinct pair. A null on one side and a value on the
+    other counts as a difference; codes missing from the catalog are left out.
+    """
+    per_pair = clean.groupBy("product_code", "product_category").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("order_demand").alias("demand"))
+    catalog = products.select("product_code", F.col("product_category").alias("catalog_category"))
+    joined = per_pair.join(catalog, "product_code", "inner")
+    return (joined.where(~F.col("product_category").eqNullSafe(F.col("catalog_category")))
+            .select("product_code", F.col("product_category").alias("line_category"),
+                    "catalog_category", "n_lines", "demand"))

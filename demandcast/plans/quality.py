@@ -97,6 +97,14 @@ WHERE reason IS NULL
 GROUP BY product_code
 """
 
+CATEGORY_MISMATCH_SQL = f"""
+SELECT c.product_code, c.product_category AS line_category, p.product_category AS catalog_category,
+       count(*)::BIGINT AS n_lines, sum(c._q) AS demand
+FROM ({CHECKED_LINES_SQL}) c JOIN products p ON c.product_code = p.product_code
+WHERE c.reason IS NULL AND c.product_category IS DISTINCT FROM p.product_category
+GROUP BY ALL
+"""
+
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed valid order lines of 2012 to 2016 with month, year and weekday."""
@@ -131,3 +139,9 @@ def unknown_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaning.clean_order_lines(read_order_lines(spark, data_dir))
     return cleaning.unknown_products(clean, read_products(spark, data_dir))
 
+
+
+def category_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines whose category differs from the product catalog's, per product and category."""
+    clean = cleaning.clean_order_lines(read_order_lines(spark, data_dir))
+    return cleaning.category_mismatches(clean, read_products(spark, data_dir))

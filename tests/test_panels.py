@@ -16,6 +16,7 @@ CASES = [
     ("duplicate_delivery_report", quality.duplicate_delivery_report, quality.DUPLICATE_DELIVERIES_SQL),
     ("late_arrival_profile", quality.late_arrival_profile, quality.LATE_ARRIVAL_PROFILE_SQL),
     ("unknown_product_report", quality.unknown_product_report, quality.UNKNOWN_PRODUCTS_SQL),
+    ("category_mismatch_report", quality.category_mismatch_report, quality.CATEGORY_MISMATCH_SQL),
     ("product_daily_panel", panels.product_daily_panel, panels.PRODUCT_DAILY_PANEL_SQL),
     ("category_weekly_demand", panels.category_weekly_demand, panels.CATEGORY_WEEKLY_DEMAND_SQL),
     ("warehouse_monthly_demand", panels.warehouse_monthly_demand, panels.WAREHOUSE_MONTHLY_DEMAND_SQL),
