@@ -78,7 +78,7 @@ FROM ({DAILY_DEMAND_PANEL_SQL}) GROUP BY warehouse
 
 EVENTS_SUBDAILY_RESAMPLE_SQL = r"""
 SELECT event_type,
-       CAST(to_timestamp(floor(epoch(ts) / 2700) * 2700) AT TIME ZONE 'UTC' AS TIMESTAMP) AS bucket_start,
+       make_timestamp(CAST(floor(epoch_us(ts) / 2700000000) * 2700000000 AS BIGINT)) AS bucket_start,
        coalesce(sum(value), 0.0) AS total_value, count(*)::BIGINT AS n_events
 FROM events GROUP BY ALL
 """

@@ -42,7 +42,7 @@ def _key(row):
 def assert_same_rows(spark_df, sql: str, data_dir: str, rel_tol: float = 1e-9):
     """Spark rows equal DuckDB rows as multisets (columns by name, floats within tolerance)."""
     cols, expected = duckdb_rows(sql, data_dir)
-    assert sorted(cols) == sorted(spark_df.columns), (cols, spark_df.columns)
+    assert cols == spark_df.columns, (cols, spark_df.columns)
     got = [tuple(r[c] for c in cols) for r in spark_df.collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     got_s = sorted(got, key=lambda r: _key([_norm(v) for v in r]))
