@@ -8,13 +8,16 @@ warehouse and day, which the calendar bounds), and upserts each micro-batch's
 changed days into the panel table.
 
 The table is a change log: micro-batch ``b`` writes the new totals of the
-days it changed to ``batch_id=b``, overwriting that folder if the batch is
-replayed after a restart, so replays never duplicate rows. Reading the table
-takes the latest total per day.
+days it changed to a new folder ``batch_id=b/attempt=<id>``. A batch replayed
+after a restart writes the same totals again under a new attempt, and
+readers take, per day, the total of its latest batch, so replays never change
+the result and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,8 +39,10 @@ def read_landing(spark: SparkSession, landing_glob: str, max_files_per_trigger:
 
 def _upsert_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex[:12]
         (batch.withColumn("daily_demand", round_half_even(F.col("demand_sum"), 0))
-         .write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}"))
+         .write.mode("errorifexists")
+         .parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"))
     return write
 
 
@@ -60,5 +65,6 @@ def start_daily_panel_stream(spark: SparkSession, landing_glob: str, table_dir:
 def read_panel_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current panel: per warehouse and day, the total of its latest micro-batch."""
     log = spark.read.parquet(table_dir)
+    # Replayed attempts of one batch carry the same totals, so any of them will do.
     latest = log.groupBy(*KEYS).agg(F.max_by("daily_demand", "batch_id").alias("daily_demand"))
     return latest.select("warehouse", "date", "daily_demand")

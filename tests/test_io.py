@@ -76,8 +76,8 @@ def test_incremental_refresh_equals_batch_panel(spark, odd_dir, scratch_dir):
     first = runs.PanelRefresher(spark, lines, state)
     first.run(cuts[0])
     first.run(cuts[1])
-    # A run that stopped before writing its record leaves only a panel folder behind.
-    lines.limit(0).write.parquet(os.path.join(state, "panel", "run=3"))
+    # A run that stopped before writing its record leaves only an unreferenced panel folder.
+    lines.limit(0).write.parquet(os.path.join(state, "panel", "000003-interrupted"))
     resumed = runs.PanelRefresher(spark, lines, state)
     resumed.run(cuts[2])
     resumed.run(cuts[3])
