@@ -3,7 +3,7 @@
 A forecast table stacks history rows (``key = 'actual'``) and prediction
 rows (``key = 'prediction'``) with the series keys and time on both, so it
 can be charted or compared per series. Prediction bounds come from the
-calibration residuals of each model, pooled over series.
+calibration residuals of each model, pooled over series or taken per series.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ def calibrate(predictions: DataFrame, keys: list[str], time: str, model_id: int,
         *keys, time, a.alias("actual"), p.alias("prediction"), (a - p).alias("residual"))
 
 
-def residual_scale(calibration: DataFrame) -> DataFrame:
-    """Root mean squared residual per model (one row per model)."""
+def residual_scale(calibration: DataFrame, series_keys: list[str] | None = None) -> DataFrame:
+    """Root mean squared residual per model, pooled over series or per series."""
     r = F.col("residual")
     return (calibration.where(r.isNotNull())
-            .groupBy("model_id").agg(F.sqrt(F.avg(r * r)).alias("_scale")))
+            .groupBy("model_id", *(series_keys or [])).agg(F.sqrt(F.avg(r * r)).alias("_scale")))
 
 
 def actual_rows(panel: DataFrame, keys: list[str], time: str, target: str) -> DataFrame:
@@ -42,17 +42,21 @@ def actual_rows(panel: DataFrame, keys: list[str], time: str, target: str) -> Da
 
 
 def prediction_rows(calibration: DataFrame, keys: list[str], time: str,
-                    z: float | None = Z_95) -> DataFrame:
+                    z: float | None = Z_95, per_series: bool = False) -> DataFrame:
     """Prediction rows with bounds ``value -/+ z * scale``; ``z=None`` leaves bounds null.
 
-    The scale table has one row per model, a size bounded by the model count,
-    so it is broadcast.
+    The scale is pooled over series (one row per model, a size bounded by the
+    model count, so it is broadcast) or, with ``per_series``, taken per model
+    and series (joined without a broadcast hint, as it grows with the series).
     """
     preds = calibration.where(F.col("prediction").isNotNull())
     if z is None:
         lo = hi = F.lit(None).cast("double")
+    elif per_series:
+        preds = preds.join(residual_scale(calibration, keys), ["model_id", *keys], "left")
     else:
         preds = preds.join(F.broadcast(residual_scale(calibration)), "model_id", "left")
+    if z is not None:
         lo = F.col("prediction") - F.lit(z) * F.col("_scale")
         hi = F.col("prediction") + F.lit(z) * F.col("_scale")
     return preds.select(
@@ -62,10 +66,10 @@ def prediction_rows(calibration: DataFrame, keys: list[str], time: str,
 
 def forecast_table(history: DataFrame, calibration: DataFrame, keys: list[str],
                    time: str = "date", target: str = "daily_demand",
-                   z: float | None = Z_95) -> DataFrame:
+                   z: float | None = Z_95, per_series: bool = False) -> DataFrame:
     """History and predictions stacked into one long table (``unionByName``)."""
     return actual_rows(history, keys, time, target).unionByName(
-        prediction_rows(calibration, keys, time, z))
+        prediction_rows(calibration, keys, time, z, per_series))
 
 
 def future_prediction_rows(future: DataFrame, keys: list[str], time: str, model_id: int,

@@ -13,11 +13,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.models import pooled
 from demandcast.models.automl import AutoMLResult, AutoMLSearch
+from demandcast.models.ensemble import combine_forecasts
 from demandcast.operators import features, frames, split
 from demandcast.plans.baseline import weekday_holdout
 from demandcast.plans.featuresets import NUMERIC_SIGNATURE_COLUMNS, draft_recipe, fit_on_training
@@ -233,46 +236,54 @@ def average_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in members.items():
         part = df.select(*KEYS, TIME, F.lit(name).alias("member"), F.col("predicted").alias("p"))
         long = part if long is None else long.unionByName(part)
-    # At most one value per member and day, so the exact median is bounded.
-    combined = (long.where(F.col("p").isNotNull()).groupBy(*KEYS, TIME)
-                .agg(F.count(F.lit(1)).cast("int").alias("n_members"),
-                     F.avg("p").alias("mean_value"), F.median("p").alias("median_value")))
+    combined = combine_forecasts(long, KEYS, TIME, member="member", value="p")
     return (testing.select(*KEYS, TIME).join(combined, [*KEYS, TIME], "left")
             .select(*KEYS, TIME, F.coalesce("n_members", F.lit(0)).alias("n_members"),
                     "mean_value", "median_value"))
 
 
-TUNE_GRID = [(3, 20), (3, 50), (5, 20), (5, 50)]
+def tuning_grid(gbt: GBTRegressor) -> list[dict]:
+    """Tree depth 3 or 5 times 20 or 50 trees."""
+    return (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [20, 50]).build())
 
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree settings scored by mean holdout RMSE over the rolling-origin slices."""
+    """Boosted-tree settings scored by mean holdout RMSE over the rolling-origin slices.
+
+    Each slice bakes its own features (levels learned on its training rows);
+    every setting of the grid is fitted on the slice's training rows and
+    scored on its testing rows, so no fit sees its own testing targets.
+    """
     panel = build_panel_checkpoint(spark, data_dir)
     plan = cut_lineage(split.rolling_origin(panel, slices=4))
-    slice_ids = [r["slice_id"] for r in plan.where(F.col("role") == split.TRAINING)
-                 .select("slice_id").distinct().collect()]
-    frames_by_slice = {}
-    for s in sorted(slice_ids):
-        rows = plan.where(F.col("slice_id") == s).drop("slice_id")
-        frames_by_slice[s] = bake(rows)
+    slice_ids = sorted(r["slice_id"] for r in plan.where(F.col("role") == split.TRAINING)
+                       .select("slice_id").distinct().collect())
+    baked = {s: bake(plan.where(F.col("slice_id") == s).drop("slice_id")) for s in slice_ids}
 
     def score(task):
-        (depth, trees), s = task
-        frame, recipe = frames_by_slice[s]
-        scored = gbt_holdout(frame, recipe, max_depth=depth, n_trees=trees)
-        err = F.col("observed") - F.col("predicted")
-        rmse = scored.agg(F.sqrt(F.avg(err * err))).first()[0]
-        return depth, trees, s, rmse
-
-    tasks = [(g, s) for g in TUNE_GRID for s in sorted(frames_by_slice)]
+        params, s = task
+        frame, recipe = baked[s]
+        n_levels = len(recipe.stages[1].labels) + 1
+        gbt = pooled.gbt(max_bins=max(32, n_levels))
+        stage_params = {getattr(gbt, p.name): v for p, v in params.items()}
+        pipe = Pipeline(stages=[VectorAssembler(inputCols=tree_features(), outputCol="features"), gbt])
+        model = pipe.fit(split.training_rows(frame), stage_params)
+        err = F.col(LABEL) - F.col("prediction")
+        rmse = model.transform(split.testing_rows(frame)).agg(F.sqrt(F.avg(err * err))).first()[0]
+        return params[probe.maxDepth], params[probe.maxIter], rmse
+
+    probe = pooled.gbt()
+    grid = tuning_grid(probe)
+    tasks = [(params, s) for params in grid for s in slice_ids]
     with ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(score, tasks))
     rows = []
-    for depth, trees in TUNE_GRID:
-        vals = [r for d, t, _, r in results if d == depth and t == trees and r is not None]
+    for params in grid:
+        depth, trees = params[probe.maxDepth], params[probe.maxIter]
+        vals = [r for d, t, r in results if d == depth and t == trees and r is not None]
         rows.append((depth, trees, len(vals), sum(vals) / len(vals) if vals else None))
     rows.sort(key=lambda r: (float("inf") if r[3] is None else r[3], r[0], r[1]))
     ranked = [(d, t, n, m, i + 1) for i, (d, t, n, m) in enumerate(rows)]
+    # Four rows of metrics computed by the fits above.
     return spark.createDataFrame(
         ranked, "max_depth INT, n_trees INT, n_slices INT, mean_rmse DOUBLE, rank INT")
-

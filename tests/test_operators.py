@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -261,3 +262,33 @@ def test_subdaily_buckets_start_at_midnight(spark):
     assert out == {("a", dt.datetime(2024, 1, 1, 0, 0)): (1.0, 1),
                    ("a", dt.datetime(2024, 1, 1, 0, 45)): (2.0, 1),
                    ("a", dt.datetime(2024, 1, 2, 0, 0)): (0.0, 1), (None, None): (3.0, 1)}
+
+
+def test_combine_forecasts_mean_median_and_weights(spark):
+    from demandcast.models.ensemble import combine_forecasts
+    rows = [("W", D(2016, 1, 1), "a", 1.0), ("W", D(2016, 1, 1), "b", 3.0),
+            ("W", D(2016, 1, 1), "c", 10.0), ("W", D(2016, 1, 1), "d", None),
+            ("W", D(2016, 1, 2), "a", 4.0), ("W", D(2016, 1, 2), "b", 6.0)]
+    long = spark.createDataFrame(rows, "warehouse string, date date, member string, predicted double")
+    out = {r.date: r for r in combine_forecasts(long, ["warehouse"], weights={"a": 3, "b": 1}).collect()}
+    first, second = out[D(2016, 1, 1)], out[D(2016, 1, 2)]
+    assert (first.n_members, first.mean_value, first.median_value) == (3, 14 / 3, 3.0)
+    assert first.weighted_value == 1.5 and second.median_value == 5.0
+    assert second.weighted_value == 4.5
+
+
+def test_per_series_prediction_bounds(spark):
+    from demandcast.operators import forecast
+    cal = spark.createDataFrame(
+        [(1, "M", "A", D(2016, 1, 1), 10.0, 8.0, 2.0), (1, "M", "A", D(2016, 1, 2), 10.0, 12.0, -2.0),
+         (1, "M", "B", D(2016, 1, 1), 10.0, 6.0, 4.0), (1, "M", "B", D(2016, 1, 2), 10.0, 14.0, -4.0)],
+        "model_id int, model_desc string, warehouse string, date date, actual double, "
+        "prediction double, residual double")
+    pooled = {(r.warehouse, r.date): r.conf_hi - r.value
+              for r in forecast.prediction_rows(cal, ["warehouse"], "date").collect()}
+    per = {(r.warehouse, r.date): r.conf_hi - r.value
+           for r in forecast.prediction_rows(cal, ["warehouse"], "date", per_series=True).collect()}
+    z = forecast.Z_95
+    assert pooled[("A", D(2016, 1, 1))] == pytest.approx(z * math.sqrt(10.0))
+    assert per[("A", D(2016, 1, 1))] == pytest.approx(z * 2.0)
+    assert per[("B", D(2016, 1, 2))] == pytest.approx(z * 4.0)
