@@ -18,6 +18,8 @@ DATE_TEXT_FORMAT = "yyyy/M/d"
 # A plain decimal number: optional sign, digits with an optional fraction.
 # Thousands separators, exponents, NaN and infinities do not match.
 DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+# The same number with surrounding white space, captured in one pass.
+PADDED_DECIMAL_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,9 +43,12 @@ def strip_space(text: Column | str) -> Column:
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """Finite double of a plain decimal text; null for anything else."""
-    t = strip_space(text)
-    value = F.when(t.rlike(DECIMAL_TEXT_PATTERN), t.try_cast("double"))
+    """Finite double of a plain decimal text, surrounding white space ignored; null otherwise.
+
+    One regular-expression pass strips the white space and checks the form
+    (a failed match gives the empty text, whose cast is null).
+    """
+    value = F.regexp_extract(_col(text), PADDED_DECIMAL_PATTERN, 1).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

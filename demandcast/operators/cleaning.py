@@ -16,8 +16,6 @@ map-side partial aggregates.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,33 +25,44 @@ from demandcast.sources.tables import ORDER_LINE_COLUMNS
 REJECTION_REASONS = ["no_date", "out_of_range", "not_a_number", "not_positive"]
 
 
-def _year_bounds(first_year: int, last_year: int) -> tuple[Column, Column]:
-    return F.lit(dt.date(first_year, 1, 1)), F.lit(dt.date(last_year + 1, 1, 1))
+def _year_in_range(date_col: str, first_year: int, last_year: int) -> Column:
+    """Year text within the accepted years.
+
+    A date text only parses when it starts with four year digits, so for a
+    parsed day this equals a test of the day's year, at the price of a string
+    comparison instead of a second evaluation of the date parser.
+    """
+    return F.substring(F.col(date_col), 1, 4).between(f"{first_year:04d}", f"{last_year:04d}")
 
 
 def with_validation(lines: DataFrame, first_year: int = 2012, last_year: int = 2016,
                     date_col: str = "date", quantity_col: str = "order_demand") -> DataFrame:
     """Add ``_order_date``, ``_quantity`` and ``reason`` (null for a valid line)."""
-    lo, hi = _year_bounds(first_year, last_year)
     parsed = lines.withColumns({
         "_order_date": parse_order_date(date_col),
         "_quantity": parse_quantity(quantity_col),
     })
     d, q = F.col("_order_date"), F.col("_quantity")
     reason = (F.when(d.isNull(), F.lit("no_date"))
-              .when((d < lo) | (d >= hi), F.lit("out_of_range"))
+              .when(~_year_in_range(date_col, first_year, last_year), F.lit("out_of_range"))
               .when(q.isNull(), F.lit("not_a_number"))
               .when(q <= 0, F.lit("not_positive")))
     return parsed.withColumn("reason", reason)
 
 
 def valid_lines(lines: DataFrame, first_year: int = 2012, last_year: int = 2016) -> DataFrame:
-    """Valid lines only, with the parsed day as ``date`` and quantity as ``order_demand``."""
-    checked = with_validation(lines, first_year, last_year)
+    """Valid lines only, with the parsed day as ``date`` and quantity as ``order_demand``.
+
+    The filter states validity as a conjunction with the cheap tests first
+    and refers to each parsed value once: Catalyst copies the parsing
+    expressions into the filter it pushes below the projection, so every
+    extra reference would parse the text again.
+    """
+    d = parse_order_date("date")
+    q = parse_quantity("order_demand")
     rest = [c for c in lines.columns if c not in ("date", "order_demand")]
-    return (checked.where(F.col("reason").isNull())
-            .select(*rest, F.col("_order_date").alias("date"),
-                    F.col("_quantity").alias("order_demand")))
+    keep = _year_in_range("date", first_year, last_year) & (q > 0) & d.isNotNull()
+    return lines.where(keep).select(*rest, d.alias("date"), q.alias("order_demand"))
 
 
 def clean_order_lines(lines: DataFrame, first_year: int = 2012, last_year: int = 2016) -> DataFrame:

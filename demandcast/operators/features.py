@@ -96,16 +96,25 @@ class IndicatorEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
 
     dropInput = Param(Params._dummy(), "dropInput", "drop the encoded text columns",
                       typeConverter=TypeConverters.toBoolean)
+    maxLevels = Param(Params._dummy(), "maxLevels", "largest number of levels per column",
+                      typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, inputCols: list[str] | None = None, dropInput: bool = True):
+    def __init__(self, *, inputCols: list[str] | None = None, dropInput: bool = True,
+                 maxLevels: int = 1000):
         super().__init__()
-        self._setDefault(dropInput=True)
+        self._setDefault(dropInput=True, maxLevels=1000)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "IndicatorEncoderModel":
         cols = self.getInputCols()
-        # Distinct levels per column: one small aggregate, a few values per column.
+        limit = self.getOrDefault("maxLevels")
+        # Indicators suit low-cardinality columns; check the size with a bounded
+        # sketch before the level sets are gathered.
+        approx = dataset.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+        wide = [c for c in cols if approx[c] > limit]
+        if wide:
+            raise ValueError(f"columns {wide} have more than {limit} levels; index them instead")
         sets = dataset.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
         levels = {c: list(sets[c] or []) for c in cols}
         model = IndicatorEncoderModel(inputCols=cols, dropInput=self.getOrDefault("dropInput"))

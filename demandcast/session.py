@@ -61,13 +61,18 @@ def new_output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used before a table is read by many model fits, so that a lost executor
-    re-reads the checkpoint instead of recomputing the raw scan.
+    Used before a table is read more than once (a scalar cutoff and then the
+    rows, or many model fits), so that it is computed once and a lost
+    executor re-reads the table instead of recomputing the raw scan. Unlike
+    an eager ``checkpoint()``, which runs the plan once to count and again to
+    write, the plan runs once; the read-back keeps column pruning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

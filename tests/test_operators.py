@@ -292,3 +292,9 @@ def test_per_series_prediction_bounds(spark):
     assert pooled[("A", D(2016, 1, 1))] == pytest.approx(z * math.sqrt(10.0))
     assert per[("A", D(2016, 1, 1))] == pytest.approx(z * 2.0)
     assert per[("B", D(2016, 1, 2))] == pytest.approx(z * 4.0)
+
+
+def test_indicator_encoder_refuses_wide_columns(spark):
+    df = spark.createDataFrame([(str(i),) for i in range(50)], "w string")
+    with pytest.raises(ValueError):
+        features.IndicatorEncoder(inputCols=["w"], maxLevels=10).fit(df)

@@ -30,7 +30,8 @@ def test_arrival_filter_reaches_the_scan(spark, small_dir):
     lines = read_order_lines(spark, small_dir).where(
         F.col("loaded_at") <= F.lit(dt.datetime(2015, 1, 1)))
     text = plan_text(cleaning.valid_lines(lines).select("warehouse", "date"))
-    assert "PushedFilters: [IsNotNull(loaded_at), LessThanOrEqual(loaded_at" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    assert pushed and "LessThanOrEqual(loaded_at" in pushed[0]
 
 
 def test_feature_plans_have_no_python(spark, small_dir):
