@@ -105,16 +105,18 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     line id with a huge number of copies is still combined map-side.
     """
     value_cols = [c for c in ORDER_LINE_COLUMNS if c != "line_id"]
+    # Copies are compared through 64-bit hashes of each column, hashed once per
+    # row before the aggregate; the partial aggregates then carry fixed-width
+    # values instead of every text column twice.
+    hashed = lines.select("line_id", *value_cols,
+                          *[F.xxhash64(F.col(c)).alias(f"_h_{c}") for c in value_cols])
     earliest = F.min_by(F.struct(*[F.col(c) for c in value_cols]),
                         F.struct(*[F.col(c) for c in ["loaded_at"] + value_cols]))
     aggs = [F.count(F.lit(1)).alias("copies"), earliest.alias("_first")]
-    # Copies are compared through 64-bit hashes of each column, which keeps the
-    # partial aggregates fixed-width instead of carrying every text column twice.
     for c in value_cols:
-        h = F.xxhash64(F.col(c))
-        aggs += [F.min(h).alias(f"_min_{c}"), F.max(h).alias(f"_max_{c}"),
+        aggs += [F.min(f"_h_{c}").alias(f"_min_{c}"), F.max(f"_h_{c}").alias(f"_max_{c}"),
                  F.count(c).alias(f"_n_{c}")]
-    grouped = lines.groupBy("line_id").agg(*aggs).where(F.col("copies") >= 2)
+    grouped = hashed.groupBy("line_id").agg(*aggs).where(F.col("copies") >= 2)
     differs = None
     for c in value_cols:
         d = ((F.col(f"_min_{c}") != F.col(f"_max_{c}"))

@@ -143,3 +143,22 @@ def test_glm_residuals_sum_to_zero_on_training_rows(spark, tiny_dir):
     total = model.transform(training).agg(F.sum(F.col("daily_demand") - F.col("prediction"))).first()[0]
     scale = training.agg(F.sum(F.abs("daily_demand"))).first()[0]
     assert abs(total) < 1e-6 * scale
+
+
+def test_fourier_terms_with_least_squares_recover_yearly_amplitude(spark):
+    from demandcast.models import pooled
+    from demandcast.operators.features import FourierTerms
+    rng = np.random.default_rng(786)
+    start = D(2012, 1, 1)
+    rows = []
+    for i in range(5 * 365):
+        day = start + dt.timedelta(days=i)
+        t = (day - D(1970, 1, 1)).days
+        rows.append(("yearly", day, 100 + 20 * math.sin(2 * math.pi * t / 365) + rng.normal()))
+    df = spark.createDataFrame(rows, "warehouse string, date date, daily_demand double")
+    feats = FourierTerms(period=365.0, harmonics=2).transform(df)
+    cols = [c for c in feats.columns if "365_k" in c]
+    model = pooled.fit_linear_robust(cols, feats)
+    coef = dict(zip(cols, model.stages[-1].coefficients.toArray()))
+    assert abs(coef["date_sin365_k1"] - 20) < 1 and abs(coef["date_cos365_k1"]) < 1
+    assert abs(model.stages[-1].intercept - 100) < 1
