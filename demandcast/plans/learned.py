@@ -71,8 +71,16 @@ def tree_features() -> list[str]:
     return NUMERIC_SIGNATURE_COLUMNS + ["warehouse_index"]
 
 
+# Calendar fields that are exact affine copies of another field. Least squares
+# spans the same space without them, so predictions do not change, but with
+# them the normal equations are singular and MLlib falls back to an iterative
+# solver (about a hundred Spark jobs instead of one).
+AFFINE_COPIES = ("date_mday", "date_wday_xts", "date_month_xts")
+
+
 def glm_features(training: DataFrame, recipe: PipelineModel) -> list[str]:
-    return pooled.varying_columns(training, NUMERIC_SIGNATURE_COLUMNS) + indicator_columns(recipe)
+    candidates = [c for c in NUMERIC_SIGNATURE_COLUMNS if c not in AFFINE_COPIES]
+    return pooled.varying_columns(training, candidates) + indicator_columns(recipe)
 
 
 def candidate_specs(training: DataFrame, recipe: PipelineModel) -> list[pooled.PooledModelSpec]:
