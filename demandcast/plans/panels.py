@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandcast.operators import cleaning, frames, panel
 from demandcast.plans.quality import CHECKED_LINES_SQL

@@ -8,7 +8,6 @@ to a new folder below the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandcast.operators import cleaning
 from demandcast.session import new_output_dir, write_table
