@@ -200,6 +200,7 @@ def correlation_ranking(rows: DataFrame, features: list[str], target: str,
     stack = ", ".join(f"'{f}', `{f}`" for f in features)
     long = wide.selectExpr(f"stack({len(features)}, {stack}) AS (feature, abs_corr)")
     ranked = long.where(F.col("abs_corr").isNotNull() & ~F.isnan("abs_corr"))
+    # One row per candidate feature: ranking them in a single window partition is bounded.
     w = Window.orderBy(F.desc("abs_corr"), F.asc("feature"))
     return (ranked.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= top_k))

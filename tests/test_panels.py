@@ -37,3 +37,13 @@ def test_matches_reference_sql(spark, small_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("folder,rows,total", [("sf0.001", 2462, 75614.0), ("sf0.01", 8628, 747727.0)])
+def test_lineitem_panel_size_and_total(spark, folder, rows, total):
+    import os
+    from tests.conftest import data_root
+    from pyspark.sql import functions as F
+    df = panels.lineitem_daily_demand(spark, os.path.join(data_root(), folder))
+    got = df.agg(F.count(F.lit(1)).alias("n"), F.sum("daily_demand").alias("s")).first()
+    assert (got.n, got.s) == (rows, total)
