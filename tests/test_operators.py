@@ -298,3 +298,13 @@ def test_indicator_encoder_refuses_wide_columns(spark):
     df = spark.createDataFrame([(str(i),) for i in range(50)], "w string")
     with pytest.raises(ValueError):
         features.IndicatorEncoder(inputCols=["w"], maxLevels=10).fit(df)
+
+
+def test_best_model_per_series(spark):
+    rows = [(1, "A", "W", 10.0, 12.0), (1, "A", "W", 10.0, 8.0), (2, "B", "W", 10.0, 11.0),
+            (2, "B", "W", 10.0, 9.0), (1, "A", "V", 5.0, 5.0), (2, "B", "V", 5.0, 5.0),
+            (3, "C", "V", 5.0, None)]
+    scores = spark.createDataFrame(rows, "model_id int, model_desc string, warehouse string, "
+                                         "actual double, prediction double")
+    got = {r.warehouse: (r.model_id, r.rmse) for r in evaluate.best_per_series(scores, ["warehouse"]).collect()}
+    assert got == {"W": (2, 1.0), "V": (1, 0.0)}
