@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,7 +12,8 @@ def future_months(panel: DataFrame, keys: list[str], time: str = "date", months:
 
     A day missing in the target month falls back to the month's last day
     (2016-08-31 + 6 months is 2017-02-28). One small aggregate per series,
-    then a generator; no join.
+    then a generator; no join. ``infer_step_days`` gives the panel's typical
+    step when it is not daily.
     """
     last = panel.groupBy(*keys).agg(F.max(time).alias("_last"))
     start = F.date_add("_last", step_days)
@@ -37,3 +38,17 @@ def future_days(panel: DataFrame, keys: list[str], time: str = "date",
     last = panel.groupBy(*keys).agg(F.max(time).alias("_last"))
     return last.select(*keys, F.explode(F.sequence(
         F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias(time))
+
+
+def infer_step_days(panel: DataFrame, time: str = "date") -> int | None:
+    """Median gap in days between consecutive distinct times of the panel (a scalar).
+
+    Only the distinct times are ranked (one row per step of the calendar), so
+    the window below holds at most one row per day. None for fewer than two
+    distinct times.
+    """
+    times = panel.select(F.to_date(time).alias("_t")).distinct()
+    # One row per distinct day: a single ordered window over them is bounded.
+    gaps = times.select(F.datediff("_t", F.lag("_t").over(Window.orderBy("_t"))).alias("_gap"))
+    median = gaps.agg(F.percentile("_gap", 0.5)).first()[0]
+    return None if median is None else max(1, int(round(median)))

@@ -308,3 +308,22 @@ def test_best_model_per_series(spark):
                                          "actual double, prediction double")
     got = {r.warehouse: (r.model_id, r.rmse) for r in evaluate.best_per_series(scores, ["warehouse"]).collect()}
     assert got == {"W": (2, 1.0), "V": (1, 0.0)}
+
+
+def test_infer_step_days(spark):
+    every_third = [("W", D(2016, 1, 1) + dt.timedelta(days=3 * i), 1.0) for i in range(20)]
+    p = spark.createDataFrame(every_third + [("V", D(2016, 1, 2), 1.0)],
+                              "warehouse string, date date, daily_demand double")
+    # Distinct days 1, 2, 4, 7, ... give gaps 1, 2 and then eighteen 3s.
+    assert frames.infer_step_days(p) == 3
+    daily = spark.createDataFrame([("W", D(2016, 1, 1) + dt.timedelta(days=i), 1.0) for i in range(10)],
+                                  "warehouse string, date date, daily_demand double")
+    assert frames.infer_step_days(daily) == 1
+    single = spark.createDataFrame([("W", D(2016, 1, 1), 1.0)], "warehouse string, date date, daily_demand double")
+    assert frames.infer_step_days(single) is None
+
+
+def test_approximate_quartiles_option(spark):
+    flags = spark.createDataFrame([("W", float(v)) for v in range(1, 101)], "warehouse string, diff double")
+    q = evaluate.error_quartiles(flags, ["warehouse"], approx=True).first()
+    assert q.q1 in (25.0, 26.0) and q.q3 in (75.0, 76.0) and q.n == 100
