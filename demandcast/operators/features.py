@@ -9,6 +9,7 @@ expressions, which keeps feature plans inside whole-stage code generation.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark import keyword_only
@@ -117,28 +118,38 @@ class IndicatorEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
             raise ValueError(f"columns {wide} have more than {limit} levels; index them instead")
         sets = dataset.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
         levels = {c: list(sets[c] or []) for c in cols}
-        model = IndicatorEncoderModel(inputCols=cols, dropInput=self.getOrDefault("dropInput"))
-        model.levels = levels
-        return model
+        return IndicatorEncoderModel(inputCols=cols, dropInput=self.getOrDefault("dropInput"),
+                                     levelsJson=json.dumps(levels))
 
 
-class IndicatorEncoderModel(Model, HasInputCols):
+class IndicatorEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted indicator encoder; the learned levels are a param, so the model saves and loads."""
+
     dropInput = Param(Params._dummy(), "dropInput", "drop the encoded text columns",
                       typeConverter=TypeConverters.toBoolean)
+    levelsJson = Param(Params._dummy(), "levelsJson", "sorted levels per column, as JSON",
+                       typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols: list[str] | None = None, dropInput: bool = True):
+    def __init__(self, *, inputCols: list[str] | None = None, dropInput: bool = True,
+                 levelsJson: str = "{}"):
         super().__init__()
+        self._setDefault(dropInput=True, levelsJson="{}")
         self._set(**self._input_kwargs)
-        self.levels: dict[str, list[str]] = {}
+
+    @property
+    def levels(self) -> dict[str, list[str]]:
+        return json.loads(self.getOrDefault("levelsJson"))
 
     def indicator_columns(self) -> list[str]:
-        return [f"{c}_{_level_name(v)}" for c in self.getInputCols() for v in self.levels[c][1:]]
+        levels = self.levels
+        return [f"{c}_{_level_name(v)}" for c in self.getInputCols() for v in levels[c][1:]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         new = {}
+        levels = self.levels
         for c in self.getInputCols():
-            for v in self.levels[c][1:]:
+            for v in levels[c][1:]:
                 new[f"{c}_{_level_name(v)}"] = F.when(F.col(c) == F.lit(v), 1).otherwise(0).cast("int")
         out = dataset.withColumns(new)
         if self.getOrDefault("dropInput"):

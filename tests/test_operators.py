@@ -327,3 +327,21 @@ def test_approximate_quartiles_option(spark):
     flags = spark.createDataFrame([("W", float(v)) for v in range(1, 101)], "warehouse string, diff double")
     q = evaluate.error_quartiles(flags, ["warehouse"], approx=True).first()
     assert q.q1 in (25.0, 26.0) and q.q3 in (75.0, 76.0) and q.n == 100
+
+
+def test_fitted_recipe_saves_and_loads(spark, scratch_dir):
+    import os
+    from pyspark.ml import Pipeline, PipelineModel
+    rows = spark.createDataFrame([("Whse_A", D(2016, 1, 1)), ("Whse_C", D(2016, 1, 2)),
+                                  ("Whse_J", D(2016, 1, 3))], "warehouse string, date date")
+    recipe = Pipeline(stages=[features.CalendarSignature(inputCol="date"),
+                              features.FourierTerms(inputCol="date", harmonics=2),
+                              features.DropColumns(contains=["xts"]),
+                              features.IndicatorEncoder(inputCols=["warehouse"], dropInput=False)]).fit(rows)
+    path = os.path.join(scratch_dir, "recipe")
+    recipe.save(path)
+    loaded = PipelineModel.load(path)
+    assert loaded.stages[-1].indicator_columns() == ["warehouse_whse_c", "warehouse_whse_j"]
+    a = recipe.transform(rows).orderBy("date").collect()
+    b = loaded.transform(rows).orderBy("date").collect()
+    assert a == b
