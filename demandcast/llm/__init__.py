@@ -12,7 +12,7 @@ tables of a data folder:
 * ``warc``             -- fixity audit of archive replicas by hash trees.
 * ``pii``              -- personal data found by a conditional random field.
 * ``quality``          -- quality classifier by quadratic discriminant analysis.
-* ``secrets``          -- leaked credentials found by randomness tests.
+* ``secret_scan``      -- leaked credentials found by randomness tests.
 * ``url_filter``       -- page filter on segmented host names.
 * ``components``       -- connected components of a link table.
 """
