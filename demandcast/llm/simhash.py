@@ -117,9 +117,10 @@ def search_plan(n: int, together: np.ndarray, distance: int) -> list[tuple[list[
     Two fingerprints within ``distance`` bits are within its limit in at least
     one part, because the limits add up to distance - parts + 1.
     """
-    share = together.diagonal() / max(n, 1)
+    n = max(n, 1)  # an empty table must not make all plans look equally cheap
+    share = together.diagonal() / n
     spread = np.sqrt(np.maximum(np.outer(share * (1 - share), share * (1 - share)), 1e-12))
-    correlation = (together / max(n, 1) - np.outer(share, share)) / spread
+    correlation = (together / n - np.outer(share, share)) / spread
     differ = 2 * share * (1 - share)
     plans = []
     for parts in range(2, distance + 2):
