@@ -7,6 +7,8 @@ or off.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def parse_quantity(text: Column | str) -> Column:
     return parse_decimal(accounting_negative(text))
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A time without a zone as a literal, whatever the session time zone is."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def round_half_even(value: Column | str, digits: int = 0) -> Column:
     """Round a double to ``digits`` decimals, ties to even (2.5 -> 2, 3.5 -> 4).
 

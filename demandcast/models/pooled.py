@@ -43,9 +43,9 @@ def linear(features_col: str = "features", label: str = "daily_demand") -> Linea
 
 
 def random_forest(features_col: str = "features", label: str = "daily_demand",
-                  n_trees: int = 500, min_rows_to_split: int = 50, max_depth: int = 8,
+                  n_trees: int = 500, min_rows_to_split: int = 50, max_depth: int = 30,
                   seed: int = SEED) -> RandomForestRegressor:
-    """Random forest averaging ``n_trees`` trees.
+    """Random forest averaging ``n_trees`` trees, which grow until their row limit.
 
     MLlib bounds the size of each child rather than of the node being split,
     so a node needs ``min_rows_to_split`` rows when each child must hold at
@@ -74,16 +74,12 @@ class PooledModelSpec:
 
 def fit(spec: PooledModelSpec, training: DataFrame) -> PipelineModel:
     if spec.family == "GLM":
-        return fit_linear_robust(spec.feature_cols, training, spec.params.get("label", "daily_demand"))
+        return fit_linear(spec.feature_cols, training, spec.params.get("label", "daily_demand"))
     return spec.pipeline().fit(training)
 
 
-def fit_linear_robust(feature_cols: list[str], training: DataFrame,
-                      label: str = "daily_demand") -> PipelineModel:
-    """Least squares; falls back to the iterative solver when the normal equations are singular."""
+def fit_linear(feature_cols: list[str], training: DataFrame,
+               label: str = "daily_demand") -> PipelineModel:
+    """Least squares; MLlib itself turns to an iterative solver where the equations are singular."""
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    try:
-        return Pipeline(stages=[assembler, linear(label=label)]).fit(training)
-    except Exception:
-        lr = linear(label=label).setSolver("l-bfgs").setMaxIter(500).setTol(1e-10)
-        return Pipeline(stages=[assembler, lr]).fit(training)
+    return Pipeline(stages=[assembler, linear(label=label)]).fit(training)

@@ -87,11 +87,24 @@ def _level_name(level: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", level.lower()).strip("_")
 
 
+def _indicator_names(column: str, levels: list[str]) -> dict[str, str]:
+    """Column name of each level but the first; names that clash get a number."""
+    names: dict[str, str] = {}
+    for level in levels[1:]:
+        name = plain = f"{column}_{_level_name(level) or 'level'}"
+        number = 2
+        while name in names.values():
+            name, number = f"{plain}_{number}", number + 1
+        names[level] = name
+    return names
+
+
 class IndicatorEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the sorted levels of text columns and encodes them as 0/1 indicator columns.
 
     Levels are sorted by code point; the first is the baseline and gets no
-    column. Each other level gets ``<column>_<level in lower case>``. A level
+    column. Each other level gets ``<column>_<level in lower case>``, with a
+    number behind it where two levels would share a name. A level
     unseen at fit time, or a null, gives 0 in every indicator.
     """
 
@@ -143,14 +156,14 @@ class IndicatorEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultP
 
     def indicator_columns(self) -> list[str]:
         levels = self.levels
-        return [f"{c}_{_level_name(v)}" for c in self.getInputCols() for v in levels[c][1:]]
+        return [name for c in self.getInputCols() for name in _indicator_names(c, levels[c]).values()]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         new = {}
         levels = self.levels
         for c in self.getInputCols():
-            for v in levels[c][1:]:
-                new[f"{c}_{_level_name(v)}"] = F.when(F.col(c) == F.lit(v), 1).otherwise(0).cast("int")
+            for v, name in _indicator_names(c, levels[c]).items():
+                new[name] = F.when(F.col(c) == F.lit(v), 1).otherwise(0).cast("int")
         out = dataset.withColumns(new)
         if self.getOrDefault("dropInput"):
             out = out.drop(*self.getInputCols())
@@ -199,8 +212,8 @@ def correlation_ranking(rows: DataFrame, features: list[str], target: str,
     """Rank features by absolute Pearson correlation with the target.
 
     One aggregate computes every correlation at once; features that are
-    constant on ``rows`` have no correlation and are not ranked. Ties go to
-    the feature name first in code-point order.
+    constant on ``rows`` have no correlation and are not ranked. Ties (equal to
+    12 decimals) go to the feature name first in code-point order.
     """
     y = F.col(target).cast("double")
     aggs = []
@@ -212,6 +225,6 @@ def correlation_ranking(rows: DataFrame, features: list[str], target: str,
     long = wide.selectExpr(f"stack({len(features)}, {stack}) AS (feature, abs_corr)")
     ranked = long.where(F.col("abs_corr").isNotNull() & ~F.isnan("abs_corr"))
     # One row per candidate feature: ranking them in a single window partition is bounded.
-    w = Window.orderBy(F.desc("abs_corr"), F.asc("feature"))
+    w = Window.orderBy(F.desc(F.round("abs_corr", 12)), F.asc("feature"))
     return (ranked.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= top_k))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.calendar import day_number, seconds_of_day
 from demandcast.functions.parsing import round_half_even
 
 
@@ -41,14 +42,13 @@ def monthly_totals(panel: DataFrame, keys: list[str], time: str = "date",
 def bucket_start(time_col: str, step_seconds: int) -> F.Column:
     """Wall-clock time rounded down to a multiple of ``step_seconds`` since 1970-01-01 00:00.
 
-    Works on the microsecond count from the epoch, so it never depends on the
-    session time zone; for steps that divide a day, buckets start at midnight.
+    Counts seconds from the fields of the wall-clock time, so it never depends on
+    the session time zone; for steps that divide a day, buckets start at midnight.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(time_col))
-    step = F.lit(step_seconds * 1_000_000)
-    floored = micros - F.pmod(micros, step)
-    return F.timestamp_add("MICROSECOND", floored, epoch)
+    time = F.col(time_col)
+    seconds = day_number(time).cast("long") * 86_400 + seconds_of_day(time, is_date=False)
+    return F.timestamp_add("SECOND", seconds - F.pmod(seconds, F.lit(step_seconds)), epoch)
 
 
 def resample_fixed(events: DataFrame, keys: list[str], time: str, value: str,
@@ -72,13 +72,20 @@ def regular_grid(panel: DataFrame, keys: list[str], time: str = "date") -> DataF
 
 def gap_fill(panel: DataFrame, keys: list[str], time: str = "date",
              target: str = "daily_demand", fill_value: float = 0.0) -> DataFrame:
-    """Put each series on a daily grid; added days get ``fill_value`` and ``filled = true``."""
-    grid = regular_grid(panel, keys, time)
-    joined = grid.join(panel.withColumn("_present", F.lit(True)), [*keys, time], "left")
-    return joined.select(
+    """Put each series on a daily grid; added days get ``fill_value`` and ``filled = true``.
+
+    Every row brings the missing days up to its series' next row, so the panel is read once.
+    """
+    following = F.date_sub(F.lead(time).over(Window.partitionBy(*keys).orderBy(time)), 1)
+    spread = (panel.select(*keys, F.col(time).alias("_own"), F.col(target).alias("_value"),
+                           F.greatest(F.col(time), following).alias("_until"))
+              .select(*keys, "_own", "_value", F.explode(
+                  F.sequence("_own", "_until", F.expr("INTERVAL 1 DAY"))).alias(time)))
+    filled = F.col(time) != F.col("_own")
+    return spread.select(
         *keys, time,
-        F.coalesce(F.col(target), F.lit(float(fill_value))).alias(target),
-        F.col("_present").isNull().alias("filled"))
+        F.coalesce(F.when(~filled, F.col("_value")), F.lit(float(fill_value))).alias(target),
+        filled.alias("filled"))
 
 
 def gap_profile(panel: DataFrame, keys: list[str], time: str = "date") -> DataFrame:

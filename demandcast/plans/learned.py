@@ -125,7 +125,7 @@ def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glm_holdout(frame: DataFrame, recipe: PipelineModel) -> DataFrame:
     training = split.training_rows(frame)
-    model = pooled.fit_linear_robust(glm_features(training, recipe), training, LABEL)
+    model = pooled.fit_linear(glm_features(training, recipe), training, LABEL)
     return _scored(model, split.testing_rows(frame))
 
 

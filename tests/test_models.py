@@ -139,7 +139,7 @@ def test_glm_residuals_sum_to_zero_on_training_rows(spark, tiny_dir):
     frame, recipe = learned.build_model_frame(spark, tiny_dir)
     training = split.training_rows(frame)
     from demandcast.models import pooled
-    model = pooled.fit_linear_robust(learned.glm_features(training, recipe), training)
+    model = pooled.fit_linear(learned.glm_features(training, recipe), training)
     total = model.transform(training).agg(F.sum(F.col("daily_demand") - F.col("prediction"))).first()[0]
     scale = training.agg(F.sum(F.abs("daily_demand"))).first()[0]
     assert abs(total) < 1e-6 * scale
@@ -158,7 +158,16 @@ def test_fourier_terms_with_least_squares_recover_yearly_amplitude(spark):
     df = spark.createDataFrame(rows, "warehouse string, date date, daily_demand double")
     feats = FourierTerms(period=365.0, harmonics=2).transform(df)
     cols = [c for c in feats.columns if "365_k" in c]
-    model = pooled.fit_linear_robust(cols, feats)
+    model = pooled.fit_linear(cols, feats)
     coef = dict(zip(cols, model.stages[-1].coefficients.toArray()))
     assert abs(coef["date_sin365_k1"] - 20) < 1 and abs(coef["date_cos365_k1"]) < 1
     assert abs(model.stages[-1].intercept - 100) < 1
+
+
+def test_arima_orders_do_not_depend_on_the_unit():
+    noise = np.random.default_rng(3).normal(size=400)
+    wave = np.convolve(noise, [1.0, 0.7, 0.4], "valid")
+    for series in (noise, wave):
+        orders = {local.arima_fit_forecast(series * scale + 10 * scale, 5)[:4] for scale in (1, 100, 1000)}
+        assert len(orders) == 1
+    assert local.arima_fit_forecast(noise, 5)[:3] == (0, 0, 0)

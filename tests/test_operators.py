@@ -345,3 +345,27 @@ def test_fitted_recipe_saves_and_loads(spark, scratch_dir):
     a = recipe.transform(rows).orderBy("date").collect()
     b = loaded.transform(rows).orderBy("date").collect()
     assert a == b
+
+
+def test_buckets_and_gaps_keep_the_wall_clock_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on this day in that zone.
+        events = spark.sql("SELECT 1 AS k, TIMESTAMP_NTZ'2024-03-10 02:30:00' AS t")
+        start = events.select(panel.bucket_start("t", 2700).cast("string")).first()[0]
+        days = spark.sql("SELECT * FROM VALUES (1, DATE'2024-03-09', 5.0D), (1, DATE'2024-03-12', NULL) AS p(k, d, y)")
+        filled = {(str(r["d"]), r["y"], r["filled"]) for r in panel.gap_fill(days, ["k"], "d", "y").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert start == "2024-03-10 02:15:00"
+    assert filled == {("2024-03-09", 5.0, False), ("2024-03-10", 0.0, True), ("2024-03-11", 0.0, True),
+                      ("2024-03-12", 0.0, False)}
+
+
+def test_levels_with_similar_names_get_their_own_indicators(spark):
+    rows = spark.createDataFrame([("A",), ("Whse A",), ("Whse_A",), ("whse_a",)], "w string")
+    fitted = features.IndicatorEncoder(inputCols=["w"], dropInput=False).fit(rows)
+    assert len(set(fitted.indicator_columns())) == 3
+    sums = [sum(r[c] for c in fitted.indicator_columns()) for r in fitted.transform(rows).orderBy("w").collect()]
+    assert sums == [0, 1, 1, 1]
