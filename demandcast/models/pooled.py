@@ -43,9 +43,9 @@ def linear(features_col: str = "features", label: str = "daily_demand") -> Linea
 
 
 def random_forest(features_col: str = "features", label: str = "daily_demand",
-                  n_trees: int = 500, min_rows_to_split: int = 50, max_depth: int = 30,
+                  n_trees: int = 500, min_rows_to_split: int = 50, max_depth: int = 8,
                   seed: int = SEED) -> RandomForestRegressor:
-    """Random forest averaging ``n_trees`` trees, which grow until their row limit.
+    """Random forest averaging ``n_trees`` trees of at most ``max_depth`` levels.
 
     MLlib bounds the size of each child rather than of the node being split,
     so a node needs ``min_rows_to_split`` rows when each child must hold at
