@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,11 @@ def fit(spec: PooledModelSpec, training: DataFrame) -> PipelineModel:
 
 def fit_linear(feature_cols: list[str], training: DataFrame,
                label: str = "daily_demand") -> PipelineModel:
-    """Least squares; MLlib itself turns to an iterative solver where the equations are singular."""
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    return Pipeline(stages=[assembler, linear(label=label)]).fit(training)
+    """Least squares; MLlib itself turns to an iterative solver where the equations are singular.
+
+    Predictors are centred first: seconds since 1970 and years vary little against
+    their size, which would cost the normal equations most of their digits.
+    """
+    assembler = VectorAssembler(inputCols=feature_cols, outputCol="raw_features")
+    centred = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=False)
+    return Pipeline(stages=[assembler, centred, linear(label=label)]).fit(training)

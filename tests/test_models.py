@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.models import local
+from demandcast.models import local, pooled
 from demandcast.models.automl import AutoMLSearch, fold_column
 from demandcast.models.baseline import WeekdayMeanForecaster
 from demandcast.operators import split
@@ -171,3 +171,16 @@ def test_arima_orders_do_not_depend_on_the_unit():
         orders = {local.arima_fit_forecast(series * scale + 10 * scale, 5)[:4] for scale in (1, 100, 1000)}
         assert len(orders) == 1
     assert local.arima_fit_forecast(noise, 5)[:3] == (0, 0, 0)
+
+
+def test_linear_model_is_the_least_squares_minimum(spark):
+    days = np.arange(600)
+    draw = np.random.default_rng(5)
+    x = np.column_stack([1.3e9 + 86400.0 * days, 2012.0 + days // 365, days % 7])
+    y = 3000 + 2.0 * days - 150 * (days // 365) + 40 * (days % 7) + draw.normal(0, 50, len(days))
+    rows = spark.createDataFrame([(*map(float, row), float(v)) for row, v in zip(x, y)],
+                                 "seconds double, year double, weekday double, daily_demand double")
+    model = pooled.fit_linear(["seconds", "year", "weekday"], rows)
+    found = np.array([r[0] for r in model.transform(rows).orderBy("seconds").select("prediction").collect()])
+    centred = np.column_stack([np.ones(len(days)), (x - x.mean(0)) / x.std(0)])
+    assert np.allclose(found, centred @ np.linalg.lstsq(centred, y, rcond=None)[0], atol=1e-6)
