@@ -27,14 +27,24 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{32,}", 32),
 ]
 CANDIDATE = ("random", r"[A-Za-z0-9+/_-]{20,}={0,2}", 20)
+# A key may be joined to words, as in a path, so long parts of a run are judged by themselves too.
+PART = ("random", r"[A-Za-z0-9+]{20,}={0,2}", 20)
+PART_RANK = len(PATTERNS) + 1
 # Encodings from the narrowest on, with their characters in order.
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = [
     (r"^[0-9a-f]+$", DIGITS + "abcdef"),
     (r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    (r"^[a-z]+$", LOWER),
+    (r"^[A-Z]+$", UPPER),
+    (r"^[a-z2-7]+$", LOWER + "234567"),
     (r"^[A-Z2-7]+$", UPPER + "234567"),
+    (r"^[a-z0-9]+$", LOWER + DIGITS),
+    (r"^[A-Z0-9]+$", UPPER + DIGITS),
+    (r"^[A-Za-z]+$", UPPER + LOWER),
     (r"^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
     (r"^[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"),
+    (r"^[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"),
     (r"", UPPER + LOWER + DIGITS + "-_+/"),
 ]
 # Evidence against randomness is counted in steps of a twentieth of a decade.
@@ -65,6 +75,14 @@ def pattern_matches(docs: DataFrame, patterns: list[tuple[str, str, int]]) -> Da
             .select("doc_id", "kind", "rank", "start", "end", "match"))
 
 
+def key_parts(runs: DataFrame) -> DataFrame:
+    """Long parts between the signs / _ and - of the given matches, with their places in the text."""
+    joined = runs.where(F.col("match").rlike("[/_-]"))
+    parts = pattern_matches(joined.select(F.struct("doc_id", "start").alias("doc_id"), F.col("match").alias("text")), [PART])
+    return parts.select("doc_id.doc_id", "kind", F.lit(PART_RANK).alias("rank"),
+                        *[(F.col("doc_id.start") + F.col(c)).alias(c) for c in ("start", "end")], "match")
+
+
 def upper_tail(z: Column) -> Column:
     """Chance of a standard normal value above z (logistic approximation, good to 0.0002)."""
     return 1 / (1 + F.exp(F.least(z * 1.5976 + 0.070565992 * z * z * z, F.lit(700.0))))
@@ -131,7 +149,8 @@ def find_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
 
     Returns per row of ``docs``: ``doc_id``, ``base`` (pattern matches) and
     ``spans`` (also random strings that touch no pattern match), arrays of
-    (``start``, ``rank``, ``kind``, ``end``) in this order. Null and empty
+    (``start``, ``rank``, ``kind``, ``end``) in this order. A random part of a
+    run of key characters counts where the whole run does not. Null and empty
     texts have none. Purely decimal strings are numbers, not secrets. Rows that
     share a ``doc_id`` are taken for copies of one document.
     """
@@ -140,13 +159,17 @@ def find_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
     value = F.when(F.col("kind") == "assign", F.regexp_extract("match", ASSIGNED, 1)).otherwise(F.col("match"))
     fewest = F.create_map(*[F.lit(x) for kind, _, least in PATTERNS for x in (kind, least)])
     base = matches.where("kind <> 'random'").where(F.length(value) >= fewest[F.col("kind")])
-    random = random_strings(matches.where("kind = 'random'").where(~F.col("match").rlike("^[0-9]+$")), false_rate)
+    runs = matches.where("kind = 'random'")
+    random = random_strings(runs.union(key_parts(runs)).where(~F.col("match").rlike("^[0-9]+$")), false_rate)
     span = F.struct("start", "rank", "kind", "end")
     is_base = lambda s: s["kind"] != "random"
     found = (base.union(random).groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("all"))
              .withColumn("base", F.filter("all", is_base))
-             .select(F.col("doc_id").alias("hit_doc"), "base", F.filter("all", lambda s: is_base(s) | ~F.exists(
-                 "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))).alias("spans")))
+             .withColumn("apart", F.filter("all", lambda s: is_base(s) | ~F.exists(
+                 "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+             .withColumn("whole", F.filter("apart", lambda s: s["rank"] < PART_RANK))
+             .select(F.col("doc_id").alias("hit_doc"), "base", F.filter("apart", lambda s: (s["rank"] < PART_RANK) | ~F.exists(
+                 "whole", lambda w: (w["start"] <= s["start"]) & (s["end"] <= w["end"]))).alias("spans")))
     none = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
     return (docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("hit_doc")), "left")
             .select("doc_id", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans")))
