@@ -46,6 +46,30 @@ def test_ets_finds_weekly_season():
     assert "season" in form and np.allclose(fc, y[:7], atol=0.5)
 
 
+def test_smoothing_search_reaches_the_least_error():
+    rng = np.random.default_rng(5)
+    shares = np.array([0.0003, 0.001, 0.003, 0.01, 0.03, 0.07, 0.12, 0.2, 0.3, 0.45, 0.6, 0.75, 0.9, 0.97])
+    a, b, g = (x.ravel() for x in np.meshgrid(shares, shares, shares))
+    fine = np.column_stack([a, a * b, (1 - a) * g, np.ones_like(a), np.ones_like(a)])
+    for season_share in (0.002, 0.7):
+        y, level, season = [], 100.0, rng.normal(size=7) * 20
+        for t in range(300):
+            error = rng.normal() * 5
+            y.append(level + season[t % 7] + error)
+            level += 0.25 * error
+            season[t % 7] += season_share * 0.75 * error
+        y = np.array(y)
+        least = local._ets_sse(y, *fine.T, 7)[0].min()
+        form, forecast = local.ets_fit_forecast(y, 7, forms=["level_trend_season"])
+        grid = local._ets_grid(form)
+        start = grid[[np.argmin(local._ets_sse(y, *grid.T, 7)[0])]]
+        reached, errors = local._ets_refine(y, start, 7)
+        assert errors[0] <= least * 1.0001
+        _, level, slope, seasonal = local._ets_sse(y, *reached.T, 7)
+        days = np.arange(1, 8)
+        assert np.allclose(forecast, level[0] + days * slope[0] + seasonal[0][(len(y) + days - 1) % 7])
+
+
 def test_degenerate_series_fall_back():
     assert local.ets_fit_forecast(np.full(40, 3.0), 2)[0] == "fallback_mean"
     assert local.arima_fit_forecast(np.array([1.0, 2.0]), 2)[3] == "fallback_mean"
