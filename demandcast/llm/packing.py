@@ -15,7 +15,6 @@ ones; what is left, with the small lengths, goes where it fits most tightly.
 
 from __future__ import annotations
 
-import base64
 import heapq
 import os
 import zlib
@@ -32,32 +31,20 @@ from demandcast.sources.tables import read_table
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_SCHEMA = ("length long, from_rank long, to_rank long, per_sequence long, "
                "first_sequence long, first_offset long")
-# How the byte-level vocabulary splits text before merging bytes.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Pieces of one length are ranked in slices of about this many rows.
 RANK_SLICE_ROWS = 100_000
 
 
 def load_encoder(name: str, folder: str | None = None):
-    """Function from text to token ids for a vocabulary file.
+    """Function from text to token ids for a tokenizer file (``.json``).
 
     ``folder`` defaults to the environment variable TOKENIZER_DIR of the
-    process that encodes. ``.tiktoken`` files hold byte sequences by rank,
-    ``.json`` files a whole tokenizer; both kinds of the same vocabulary give
-    the same ids, the former about five times faster.
+    process that encodes. Special tokens written out in a text get their own ids.
     """
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".tiktoken"):
-        import tiktoken
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                     special_tokens={})
-        return encoding.encode_ordinary
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+    # The fast call gives the same ids and skips the places of the tokens in the text.
+    return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, tokenizer_dir: str | None = None,
@@ -245,7 +232,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 96) -> DataFrame
             .select(*[c for c in pieces.columns], "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str = "byte_bpe_50k.tiktoken",
+def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str = "byte_bpe_50k.json",
                    tokenizer_dir: str | None = None, end_id: int = 2, groups: int = 96,
                    with_ids: bool = False) -> DataFrame:
     """Pack all documents into as few sequences of ``capacity`` tokens as the plan finds.
