@@ -116,9 +116,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
                          gram_words: int = 5) -> DataFrame:
     """Drop the documents that hold a benchmark window; all columns stay."""
-    hit = (contamination(docs, benchmark, window_words, gram_words).where("contaminated")
-           .select(F.col("doc_id").alias("hit_doc")).distinct())
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_doc")), "left_anti")
+    # Texts are told apart by a digest, as ids may be missing or repeated.
+    key = F.sha2(F.col("text").cast("binary"), 256)
+    hit = (contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window_words, gram_words)
+           .where("contaminated").select(F.col("doc_id").alias("hit_text")).distinct())
+    return docs.join(hit, key.eqNullSafe(F.col("hit_text")), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,20 @@ def text_statistics(text: bytes) -> list[float]:
             repeated / size, np.log(size / len(lines)), *shares]
 
 
+def text_key() -> Column:
+    """Digest of the text; rows with equal texts are judged alike, whatever their ids."""
+    return F.sha2(F.col("text").cast("binary"), 256)
+
+
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``statistics`` (an array of numbers) of every whole text."""
+    """``doc_id``, ``text_key`` (digest) and ``statistics`` (an array of numbers) of every whole text."""
     def compute(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"),
+            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "text_key": frame["text_key"],
                                 "statistics": [text_statistics(text or b"") for text in frame["text"]]})
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInPandas(compute, "doc_id long, statistics array<double>"))
+    return (docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("binary"))
+            .mapInPandas(compute, "doc_id long, text_key string, statistics array<double>"))
 
 
 class Discriminant(NamedTuple):
@@ -114,6 +119,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def scored_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``score`` of every row of ``docs``."""
+    statistics = cut_lineage(document_statistics(docs))
+    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    model = fit_discriminant(statistics.join(known, "doc_id"))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = np.stack(frame["statistics"]) if len(frame) else np.zeros((0, len(STATISTICS)))
+            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "text_key": frame["text_key"],
+                                "score": model.scores(rows)})
+
+    return statistics.mapInPandas(score, "doc_id long, text_key string, score double")
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Score every document by a classifier trained on the labelled ones that are not held out.
 
@@ -123,25 +143,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     ``threshold`` up). Null and empty texts are scored like texts without
     words; only texts enter the statistics, never other columns.
     """
-    statistics = cut_lineage(document_statistics(docs))
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    model = fit_discriminant(statistics.join(known, "doc_id"))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = np.stack(frame["statistics"]) if len(frame) else np.zeros((0, len(STATISTICS)))
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "score": model.scores(rows)})
-
-    return (statistics.mapInPandas(score, "doc_id long, score double")
+    return (scored_texts(docs, labels)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Drop the documents that the classifier rejects; all columns stay."""
-    poor = (score_quality(docs, labels, threshold).where("predicted = 0")
-            .select(F.col("doc_id").alias("poor_doc")).distinct())
-    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("poor_doc")), "left_anti")
+    poor = scored_texts(docs, labels).where(F.col("score") < threshold).select(F.col("text_key").alias("poor_text")).distinct()
+    return docs.join(poor, text_key().eqNullSafe(F.col("poor_text")), "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
