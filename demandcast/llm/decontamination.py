@@ -18,9 +18,6 @@ from demandcast.sources.tables import read_table
 
 # Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# A kept hash and the place of its first word share one 64-bit number; texts
-# may have up to 2**26 words.
-PLACE_BITS = 26
 # Benchmark fingerprints are broadcast up to this many rows (about 150 bytes each).
 BROADCAST_ROWS = 200_000
 
@@ -34,15 +31,16 @@ def kept_hashes(texts: DataFrame, gram_words: int, window_words: int) -> DataFra
     """Winnow ``words`` and return the other columns with ``hash`` and ``place`` of each kept gram."""
     grams = F.transform(
         F.slice("words", F.lit(1), F.greatest(F.size("words") - gram_words + 1, F.lit(0))),
-        lambda word, i: F.shiftleft(F.shiftright(
-            F.xxhash64(word, *[F.get("words", i + k) for k in range(1, gram_words)]), PLACE_BITS),
-            PLACE_BITS).bitwiseOR(i.cast("long")))
+        lambda word, i: F.struct(F.xxhash64(word, *[F.get("words", i + k) for k in range(1, gram_words)]).alias("hash"),
+                                 i.alias("place")))
     others = [c for c in texts.columns if c != "words"]
     per_window = window_words - gram_words + 1
-    kept = F.array_distinct(F.transform("grams", lambda _, i: F.array_min(F.slice("grams", i + 1, per_window))))
-    return (texts.select(*others, grams.alias("grams")).select(*others, F.explode(kept).alias("kept"))
-            .select(*others, F.shiftright("kept", PLACE_BITS).alias("hash"),
-                    F.col("kept").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int").alias("place")))
+    # Distinct places, as these are numbers and structs would be compared pair by pair.
+    places = F.array_distinct(F.transform(
+        "grams", lambda _, i: F.array_min(F.slice("grams", i + 1, per_window))["place"]))
+    return (texts.select(*others, grams.alias("grams"))
+            .select(*others, F.explode(F.transform(places, lambda place: F.get("grams", place))).alias("kept"))
+            .select(*others, "kept.hash", "kept.place"))
 
 
 def words_around(gram_words: int, window_words: int) -> Column:
