@@ -1,11 +1,13 @@
-"""Minimum hashes of sets in one pass: every element falls into one bucket, and each bucket keeps its minimum."""
+"""Signatures of sets from one hash of each element: minima by bucket, and parity bits."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEED = 42
+PARITY_BITS = 512
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -50,3 +52,17 @@ def bucket_minima(hashes: np.ndarray, set_of: np.ndarray, sets: int, buckets: in
         open_rows = open_rows[(part == EMPTY).any(axis=1)]
     minima[rows] = out
     return minima
+
+
+def parity_sketches(hashes: np.ndarray, set_of: np.ndarray, sets: int) -> np.ndarray:
+    """For each set PARITY_BITS bits: whether an odd number of its elements fall on them.
+
+    Two sets differ in about as many bits as they have elements that only one of them has.
+    """
+    place = (hashes >> np.uint64(20)) % np.uint64(PARITY_BITS)
+    odd = np.bincount(set_of * PARITY_BITS + place.astype("i8"), minlength=sets * PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool).reshape(sets, -1), axis=1, bitorder="little").view("i8")
+
+
+def list_column(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype="i4") * values.shape[1], values.ravel())
