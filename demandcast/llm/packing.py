@@ -16,8 +16,11 @@ ones; what is left, with the small lengths, goes where it fits most tightly.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +35,10 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_SCHEMA = ("length long, from_rank long, to_rank long, per_sequence long, "
                "first_sequence long, first_offset long")
 # Pieces of one length are ranked in slices of about this many rows.
-RANK_SLICE_ROWS = 100_000
+RANK_SLICE_ROWS = 10_000
+# A space between two characters that are none.
+BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+WORD_AND_END = re.compile(r"([^\W\d_]++)([\x00-\x7F].*)", re.S)
 
 
 def load_encoder(name: str, folder: str | None = None):
@@ -47,6 +53,78 @@ def load_encoder(name: str, folder: str | None = None):
     return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def splits_at_spaces(tokenizer) -> bool:
+    """Whether a tokenizer always starts a token at a single space between two other characters.
+
+    That is so for the usual byte-level splitting, if nothing changes the text before it.
+    """
+    rules = json.loads(tokenizer.to_str())
+    splitter = rules["pre_tokenizer"] or {}
+    plain = all(not (token["lstrip"] or token["rstrip"] or " " in token["content"]) for token in rules["added_tokens"])
+    return (plain and rules["normalizer"] is None and splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True) and not splitter["add_prefix_space"])
+
+
+class RecentValues:
+    """Values by key; of those not asked for again, at most ``limit`` to twice as many are kept."""
+
+    def __init__(self, limit: int):
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.limit = limit
+
+    def unknown(self, keys: set[str]) -> list[str]:
+        """The keys that have no value yet; ``new`` then has all the others."""
+        if len(self.new) > self.limit:
+            self.old, self.new = self.new, {}
+        missing = keys.difference(self.new)
+        again = missing.intersection(self.old)
+        self.new.update((key, self.old[key]) for key in again)
+        return list(missing - again)
+
+
+class RememberingEncoder:
+    """Token ids of texts, as little-endian 32-bit numbers, that seldom encodes a word twice.
+
+    Texts are cut where the tokenizer starts a token anyway, before single spaces and behind
+    words, so the ids are those of the whole text. A text in which a special token is written out
+    is encoded whole. ``keep`` bounds the number of pieces whose ids are remembered.
+    """
+
+    def __init__(self, name: str, folder: str | None = None, keep: int = 400_000):
+        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
+        self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = not splits_at_spaces(self.tokenizer)
+        self.pieces = RecentValues(keep)  # with the space before them
+        self.words = RecentValues(keep)
+        self.ends = RecentValues(keep)  # what follows a word up to the next space
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Add the ids of new pieces; words and what follows them are looked up on their own."""
+        found = [WORD_AND_END.fullmatch(piece) for piece in pieces]
+        parts = [match.groups() if match and match[1].isalpha() else (piece, "") for piece, match in zip(pieces, found)]
+        for known, space, wanted in ((self.words, " ", {word for word, _ in parts}), (self.ends, "", {end for _, end in parts})):
+            new = known.unknown(wanted)
+            known.new.update(zip(new, self.encode([space + part for part in new])))
+        words, ends = self.words.new, self.ends.new
+        self.pieces.new.update((piece, words[word] + ends[end]) for piece, (word, end) in zip(pieces, parts))
+
+    def __call__(self, text: str) -> bytes:
+        if self.whole or any(token in text for token in self.special):
+            return self.encode([text])[0]
+        first, *pieces = BETWEEN_WORDS.split(text)
+        new = self.pieces.unknown(set(pieces))
+        if new:
+            self.learn(new)
+        return self.encode([first])[0] + b"".join(map(self.pieces.new.__getitem__, pieces))
+
+
 def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, tokenizer_dir: str | None = None,
                  end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity`` ids.
@@ -56,16 +134,17 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, tokenizer_dir:
     that takes the remainder. ``with_ids`` adds the ids themselves.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_encoder(tokenizer, tokenizer_dir)
+        encode, end = RememberingEncoder(tokenizer, tokenizer_dir), array("I", [end_id]).tobytes()
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
-                first = (len(ids) - 1) % capacity + 1
-                for piece, part in enumerate(np.split(ids, range(first, len(ids), capacity))):
-                    start = first + (piece - 1) * capacity if piece else 0
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()),
-                                 part.astype("int32") if with_ids else None))
+                ids = encode(text or "") + end
+                size = len(ids) // 4
+                first = (size - 1) % capacity + 1
+                for piece, start in enumerate([0, *range(first, size, capacity)]):
+                    part = ids[4 * start:4 * (start + capacity if piece else first)]
+                    rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part),
+                                 np.frombuffer(part, "<i4") if with_ids else None))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
             out["doc_id"] = out["doc_id"].astype("Int64")
             yield out if with_ids else out.drop(columns="ids")
