@@ -14,6 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.naming import unused_name
 from demandcast.sources.tables import read_table
 
 # Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
@@ -115,10 +116,10 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: in
                          gram_words: int = 5) -> DataFrame:
     """Drop the documents that hold a benchmark window; all columns stay."""
     # Texts are told apart by a digest, as ids may be missing or repeated.
-    key = F.sha2(F.col("text").cast("binary"), 256)
+    key, name = F.sha2(F.col("text").cast("binary"), 256), unused_name("hit_text", docs)
     hit = (contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window_words, gram_words)
-           .where("contaminated").select(F.col("doc_id").alias("hit_text")).distinct())
-    return docs.join(hit, key.eqNullSafe(F.col("hit_text")), "left_anti")
+           .where("contaminated").select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(hit, key.eqNullSafe(F.col(name)), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

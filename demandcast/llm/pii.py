@@ -21,6 +21,9 @@ from demandcast.sources.tables import read_table
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# A match can only begin at the first digit of a run, so a long run is tried once.
+IP_FROM_RUN = re.compile(r"(?<![0-9])" + IP.pattern)
+EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -164,7 +167,7 @@ def plausible(kind: str, text: str) -> bool:
     if kind == "email":
         return "." in text and bool(re.search(r"@|[(\[]at[)\]]", text))
     if kind == "ip":
-        return all(int(part) <= 255 for part in text.split(".")) if IP.fullmatch(text) else False
+        return bool(IP.fullmatch(text)) and all(len(part.lstrip("0")) < 4 and int(part[-3:]) <= 255 for part in text.split("."))
     if re.search(r"[^0-9+(). /-]", text):
         return False
     if kind == "card":
@@ -172,12 +175,29 @@ def plausible(kind: str, text: str) -> bool:
     return 9 <= len(digits) <= 15
 
 
+def email_matches(text: str) -> Iterator[re.Match]:
+    """Leftmost matches of EMAIL that do not overlap, found from each @ backwards.
+
+    So a long run of letters without an @ is never searched.
+    """
+    done, sign = 0, text.find("@")
+    while sign >= 0:
+        start = sign
+        while start > done and text[start - 1] in EMAIL_NAME:
+            start -= 1
+        match = EMAIL.match(text, start) if start < sign else None
+        if match:
+            yield match
+            done = match.end()
+        sign = text.find("@", max(sign + 1, done))
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind number, start, end) of all pattern matches that are plausible."""
-    found = []
-    for number, (kind, pattern, sign) in enumerate(zip(KINDS, (EMAIL, IP, CARD, PHONE), "@. +")):
-        if sign == " " or sign in text:
-            found += [(number, m.start(), m.end()) for m in pattern.finditer(text) if plausible(kind, m[0])]
+    found = [(0, m.start(), m.end()) for m in email_matches(text)]
+    for number, pattern, sign in ((1, IP_FROM_RUN, "."), (2, CARD, ""), (3, PHONE, "+")):
+        if sign in text:
+            found += [(number, m.start(), m.end()) for m in pattern.finditer(text) if plausible(KINDS[number], m[0])]
     return found
 
 

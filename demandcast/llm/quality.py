@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.naming import unused_name
 from demandcast.session import cut_lineage
 from demandcast.sources.tables import read_table
 
@@ -150,8 +151,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Drop the documents that the classifier rejects; all columns stay."""
-    poor = scored_texts(docs, labels).where(F.col("score") < threshold).select(F.col("text_key").alias("poor_text")).distinct()
-    return docs.join(poor, text_key().eqNullSafe(F.col("poor_text")), "left_anti")
+    name = unused_name("poor_text", docs)
+    poor = scored_texts(docs, labels).where(F.col("score") < threshold).select(F.col("text_key").alias(name)).distinct()
+    return docs.join(poor, text_key().eqNullSafe(F.col(name)), "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

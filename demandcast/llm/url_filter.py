@@ -47,8 +47,8 @@ def longest_rule(rules: list[tuple[str, str, str]]) -> Column:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and ``count`` of the lower-case words in a column of marked-up ``text``."""
-    words = F.split(F.lower("text"), r"(?:<[^>]*>|[^\p{L}])+")
+    """``word`` and ``count`` of the lower-case words of at most MAX_WORD letters in marked-up ``text``."""
+    words = F.split(F.regexp_replace(F.lower("text"), "<[^>]*>", " "), r"[^\p{L}]+")
     return (texts.select(F.explode(words).alias("word"))
             .where(F.length("word").between(1, MAX_WORD)).groupBy("word").count())
 
