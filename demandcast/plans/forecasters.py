@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.models import pooled
 from demandcast.models.baseline import MODEL_DESC, WeekdayMeanForecaster
 from demandcast.operators import features, frames, panel, split
+from demandcast.operators.forecast import Z_95
 from demandcast.operators.model_table import Forecaster, ModelEntry, model_table_forecast, predictions
 from demandcast.plans import learned, local_models
 from demandcast.plans.featuresets import SIGNATURE_COLUMNS
@@ -21,6 +22,8 @@ from demandcast.plans.splits import build_calendar_split, build_panel_checkpoint
 from demandcast.session import cut_lineage, new_output_dir
 
 KEYS, TIME, LABEL = WAREHOUSE, "date", "daily_demand"
+COVERAGE_SCHEMA = ("slice_id int, model string, warehouse string, n_test long, n_bounded long, n_inside long, "
+                   "coverage double, spread double")
 
 
 def weekday_means(training: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def window_scores(rows: DataFrame, windows: list[dict], models: dict[str, Foreca
         return (window["slice_id"], window["train_window"], name, window["test_end"], training.count(), n_test, rmse, mae)
 
     with ThreadPoolExecutor(max_workers=6) as pool:
-        found = list(pool.map(score, [(window, name) for name in ("gbt", *(m for m in models if m != "gbt")) for window in windows]))
+        found = list(pool.map(score, [(window, name) for name in sorted(models, key=lambda m: m != "gbt") for window in windows]))
     # One row of figures per window and model.
     return rows.sparkSession.createDataFrame(found, "slice_id int, train_window string, model string, test_end date, "
                                                     "n_train long, n_test long, rmse double, mae double")
@@ -172,3 +175,47 @@ def training_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models backtested with all earlier rows and with the last two years only."""
     rows = build_panel_checkpoint(spark, data_dir)
     return window_scores(rows, training_windows(split.first_time(rows), split.last_time(rows)))
+
+
+def bounded_coverage(rows: DataFrame, slices: int = 3, models: dict[str, Forecaster] = BACKTEST_MODELS,
+                     z: float = Z_95) -> DataFrame:
+    """How often bounds set on one year hold in the next, per slice, model and series.
+
+    A slice's spread is the model's root mean squared residual on the testing rows of the slice
+    before it in time; its bounds lie ``z`` spreads around the predictions of the model fitted anew.
+    """
+    last = split.last_time(rows)
+    if last is None:
+        return rows.sparkSession.createDataFrame([], COVERAGE_SCHEMA)
+
+    def holdout(task: tuple[int, str]) -> DataFrame:
+        slice_id, name = task
+        until, test_end = (split._add_months(last, -12 * k) for k in (slice_id, slice_id - 1))
+        own = split.label_split(rows.where(F.col(TIME) <= F.lit(test_end)), until).drop("slice_id")
+        if name == "gbt" and split.training_rows(own).head(1):
+            own = cut_lineage(learned.bake(own)[0])
+        return cut_lineage(predictions(ModelEntry(0, name, models[name]), split.training_rows(own), split.testing_rows(own), KEYS, TIME)
+                           .select(*KEYS, F.col(LABEL).alias("observed"), "predicted"))
+
+    tasks = [(slice_id, name) for name in models for slice_id in range(1, slices + 2)]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        scored = dict(zip(tasks, pool.map(holdout, tasks)))
+    out = rows.sparkSession.createDataFrame([], COVERAGE_SCHEMA)
+    for slice_id, name in tasks:
+        if slice_id > slices:
+            continue
+        residual = F.col("observed") - F.col("predicted")
+        spread = F.lit(scored[slice_id + 1, name].agg(F.sqrt(F.avg(residual * residual))).first()[0]).cast("double")
+        bounded = F.col("predicted").isNotNull() & spread.isNotNull()
+        inside = F.col("observed").between(F.col("predicted") - z * spread, F.col("predicted") + z * spread)
+        counts = scored[slice_id, name].groupBy(*KEYS).agg(
+            F.count("*").alias("n_test"), F.count_if(bounded).alias("n_bounded"), F.count_if(inside).alias("n_inside"))
+        out = out.unionByName(counts.select(
+            F.lit(slice_id).cast("int").alias("slice_id"), F.lit(name).alias("model"), *KEYS, "n_test", "n_bounded", "n_inside",
+            F.try_divide("n_inside", "n_bounded").alias("coverage"), spread.alias("spread")))
+    return out
+
+
+def interval_coverage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of later days within 95% bounds, for three yearly slices, three models and every warehouse."""
+    return bounded_coverage(build_panel_checkpoint(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from collections import Counter
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import cleaning
 from demandcast.plans import exports, featuresets, panels, runs
+from demandcast.sources import csv
 from demandcast.sources.tables import read_order_lines
 
 
@@ -126,3 +128,15 @@ def test_select_features_ranks_ten(spark, tiny_dir):
     out = featuresets.select_features(spark, tiny_dir).orderBy("rank").collect()
     assert [r["rank"] for r in out] == list(range(1, 11))
     assert all(out[i].abs_corr >= out[i + 1].abs_corr for i in range(9))
+
+
+def test_files_keep_line_breaks_and_spaces_at_the_ends(spark, scratch_dir):
+    texts = ["two\nlines", " P2 ", 'say "hi", twice', "", None, "plain", "\r\n", "é"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(2)
+    path = csv.write_csv(rows, f"{scratch_dir}/odd", max_rows=3)
+    files = [open(name, encoding="utf-8", newline="").read() for name in sorted(glob.glob(f"{path}/part-*"))]
+    assert len(files) > 2 and all(text.startswith("id,text\n") for text in files)
+    lines = "".join(text.removeprefix("id,text\n") for text in files)
+    assert lines == '0,"two\nlines"\n1, P2 \n2,"say ""hi"", twice"\n3,""\n4,\n5,plain\n6,"\r\n"\n7,é\n'
+    back = {r["id"]: r["text"] for r in csv.read_csv(spark, path, rows.schema).collect()}
+    assert back == dict(enumerate(texts))

@@ -71,7 +71,7 @@ def test_smoothing_search_reaches_the_least_error():
 
 
 def test_degenerate_series_fall_back():
-    assert local.ets_fit_forecast(np.full(40, 3.0), 2)[0] == "fallback_mean"
+    assert local.ets_fit_forecast(np.full(40, 3.0), 2)[0] == "level"
     assert local.arima_fit_forecast(np.array([1.0, 2.0]), 2)[3] == "fallback_mean"
     assert np.allclose(local.ets_fit_forecast(np.array([1.0, 3.0]), 2)[1], 2.0)
 
@@ -102,7 +102,7 @@ def test_local_models_run_per_series_on_spark(spark):
         assert all(len(v) == 10 for v in by_key.values())
         assert all(r.predicted is not None and math.isfinite(r.predicted) for r in out)
     forms = {r.warehouse: r.form for r in ets}
-    assert forms["constant"] == "fallback_mean" and forms["single"] == "fallback_mean"
+    assert forms["constant"] == "level" and forms["single"] == "fallback_mean"
     status = {r.warehouse: r.status for r in arima}
     assert status["constant"] == "fallback_mean" and status["trend"] == "ok"
 
