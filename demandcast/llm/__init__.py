@@ -14,6 +14,12 @@ tables of a data folder:
 * ``quality``          -- quality classifier by quadratic discriminant analysis.
 * ``secret_scan``      -- leaked credentials found by randomness tests.
 * ``url_filter``       -- page filter on segmented host names.
+* ``hyperminhash``     -- near-duplicate documents by compressed minimum hashes.
+* ``lexical_search``   -- exact ranked search with ball trees.
+* ``manifest``         -- hash-tree manifest that proves the rows of a table.
+* ``minhash``          -- minimum hashes and parity sketches of sets.
+* ``band_links``       -- links between sets that share a band of minimum hashes.
+* ``naming``           -- names for helper columns.
 * ``components``       -- connected components of a link table.
 """
 

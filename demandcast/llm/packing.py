@@ -78,9 +78,8 @@ class RecentValues:
         if len(self.new) > self.limit:
             self.old, self.new = self.new, {}
         missing = keys.difference(self.new)
-        again = missing.intersection(self.old)
-        self.new.update((key, self.old[key]) for key in again)
-        return list(missing - again)
+        self.new.update((key, self.old[key]) for key in missing if key in self.old)
+        return [key for key in missing if key not in self.new]
 
 
 class RememberingEncoder:
@@ -91,7 +90,7 @@ class RememberingEncoder:
     is encoded whole. ``keep`` bounds the number of pieces whose ids are remembered.
     """
 
-    def __init__(self, name: str, folder: str | None = None, keep: int = 400_000):
+    def __init__(self, name: str, folder: str | None = None, keep: int = 600_000):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
         self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
