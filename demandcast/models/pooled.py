@@ -8,15 +8,20 @@ with rows and features, not with the number of series.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.session import cut_lineage
+
 SEED = 786
+# MLlib's own bound on the levels of a tree.
+DEEPEST = 30
 
 
 def varying_columns(rows: DataFrame, columns: list[str]) -> list[str]:
@@ -43,7 +48,7 @@ def linear(features_col: str = "features", label: str = "daily_demand") -> Linea
 
 
 def random_forest(features_col: str = "features", label: str = "daily_demand",
-                  n_trees: int = 500, min_rows_to_split: int = 50, max_depth: int = 8,
+                  n_trees: int = 500, min_rows_to_split: int = 50, max_depth: int = DEEPEST,
                   seed: int = SEED) -> RandomForestRegressor:
     """Random forest averaging ``n_trees`` trees of at most ``max_depth`` levels.
 
@@ -88,3 +93,32 @@ def fit_linear(feature_cols: list[str], training: DataFrame,
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="raw_features")
     centred = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=False)
     return Pipeline(stages=[assembler, centred, linear(label=label)]).fit(training)
+
+
+def fit_deep_forest(feature_cols: list[str], training: DataFrame, label: str = "daily_demand", n_trees: int = 500,
+                    min_rows_to_split: int = 50, part_trees: int = 50, part_rows: int = 100_000,
+                    seed: int = SEED) -> PipelineModel:
+    """A random forest whose trees end only where a node has too few rows to be split.
+
+    Deep trees have many open nodes at once, and MLlib keeps statistics for all of them. So the forest is
+    grown in parts of ``part_trees`` trees with seeds of their own, side by side, and predicts the mean over
+    all trees. Rows are dealt by their values, ``part_rows`` to a partition, and sorted, so the same rows and
+    seed give the same trees.
+    """
+    columns = [*feature_cols, label]
+    rows = training.select(*columns)
+    rows = cut_lineage(rows.repartition(rows.count() // part_rows + 1, *columns).sortWithinPartitions(*columns))
+    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
+    assembled = assembler.transform(rows)
+    sizes = [min(part_trees, n_trees - done) for done in range(0, n_trees, part_trees)]
+    names = [f"_forest_{k}" for k in range(len(sizes))]
+
+    def grow(k: int):
+        part = random_forest(label=label, n_trees=sizes[k], min_rows_to_split=min_rows_to_split, seed=seed + k)
+        return part.setPredictionCol(names[k]).setMaxMemoryInMB(1024).fit(assembled)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(grow, range(len(sizes))))
+    total = " + ".join(f"{size} * {name}" for size, name in zip(sizes, names))
+    mean = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(names)}), ({total}) / {n_trees} AS prediction FROM __THIS__")
+    return PipelineModel(stages=[assembler, *parts, mean])

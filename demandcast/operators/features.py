@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import fourier_columns, signature_columns
 from demandcast.functions.errors import safe_corr
+from demandcast.operators.split import TRAINING
 
 
 class CalendarSignature(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -228,3 +229,17 @@ def correlation_ranking(rows: DataFrame, features: list[str], target: str,
     w = Window.orderBy(F.desc(F.round("abs_corr", 12)), F.asc("feature"))
     return (ranked.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= top_k))
+
+
+def with_training_mean(rows: DataFrame, column: str, target: str, weight: float = 20.0) -> DataFrame:
+    """``<column>_mean``: mean target of the training rows with the same value, for columns of any number of values.
+
+    The mean of all training rows counts like ``weight`` further rows, so rare values stay near it and unseen
+    ones equal it. Nulls are a value of their own. The means are aggregated before they meet the rows.
+    """
+    training = rows.where(F.col("role") == TRAINING)
+    overall = F.lit(training.agg(F.avg(target)).first()[0]).cast("double")
+    means = training.groupBy(F.col(column).alias("_value")).agg(
+        ((F.sum(target) + weight * overall) / (F.count(target) + weight)).alias("_mean"))
+    return (rows.join(means, F.col(column).eqNullSafe(F.col("_value")), "left")
+            .withColumn(f"{column}_mean", F.coalesce("_mean", overall)).drop("_value", "_mean"))

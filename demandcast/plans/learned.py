@@ -56,9 +56,16 @@ def indicator_columns(recipe: PipelineModel) -> list[str]:
     return recipe.stages[-1].indicator_columns()
 
 
-def build_model_frame(spark: SparkSession, data_dir: str, with_future: bool = False):
+def split_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None) -> DataFrame:
+    """The stored daily panel (built here unless given) with its 12-month holdout."""
+    rows = build_calendar_split(spark, data_dir) if panel is None else split.calendar_split(panel)
+    return rows.drop("slice_id")
+
+
+def build_model_frame(spark: SparkSession, data_dir: str, with_future: bool = False,
+                      panel: DataFrame | None = None):
     """Split rows (and optionally future rows) baked with the model recipe, checkpointed."""
-    rows = build_calendar_split(spark, data_dir).drop("slice_id")
+    rows = split_panel(spark, data_dir, panel)
     if with_future:
         future = (frames.future_months(rows, KEYS, TIME, 6)
                   .withColumns({LABEL: F.lit(None).cast("double"), "role": F.lit("future")}))
@@ -95,10 +102,12 @@ def candidate_specs(training: DataFrame, recipe: PipelineModel) -> list[pooled.P
     ]
 
 
-def run_automl(frame: DataFrame, recipe: PipelineModel) -> AutoMLResult:
+def run_automl(frame: DataFrame, recipe: PipelineModel, max_runtime_secs: float | None = None,
+               max_model_secs: float | None = None) -> AutoMLResult:
     training = split.training_rows(frame)
     search = AutoMLSearch(candidate_specs(training, recipe), KEYS, TIME, LABEL,
-                          n_folds=5, seed=786, max_models=3)
+                          n_folds=5, seed=786, max_models=3,
+                          max_runtime_secs=max_runtime_secs, max_model_secs=max_model_secs)
     return search.fit(training)
 
 
@@ -135,8 +144,8 @@ def glm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return glm_holdout(frame, recipe)
 
 
-def draft_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    rows = build_calendar_split(spark, data_dir).drop("slice_id")
+def draft_frame(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    rows = split_panel(spark, data_dir, panel)
     model = fit_on_training(draft_recipe(), rows)
     baked = cut_lineage(model.transform(rows))
     predictors = [c for c in baked.columns if c not in ROW_COLUMNS]
@@ -144,9 +153,8 @@ def draft_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
 
 
 def random_forest_holdout(frame: DataFrame, predictors: list[str]) -> DataFrame:
-    spec = pooled.PooledModelSpec("DRF", "DRF", predictors, pooled.random_forest,
-                                  {"n_trees": 500, "min_rows_to_split": 50})
-    return _scored(pooled.fit(spec, split.training_rows(frame)), split.testing_rows(frame))
+    model = pooled.fit_deep_forest(predictors, split.training_rows(frame), LABEL, n_trees=500, min_rows_to_split=50)
+    return _scored(model, split.testing_rows(frame))
 
 
 def random_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +178,12 @@ def automl_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return automl_search(spark, data_dir)[0].leaderboard
 
 
+def automl_budgeted_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which candidates the search finished within 5 seconds in all and 3 seconds each, and how they rank."""
+    frame, recipe = build_model_frame(spark, data_dir)
+    return run_automl(frame, recipe, max_runtime_secs=5, max_model_secs=3).attempts
+
+
 def kfold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of every AutoML candidate for every training row."""
     return automl_search(spark, data_dir)[0].out_of_fold
@@ -223,8 +237,9 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_predictions(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Holdout predictions of the GBT, GLM, random forest and baseline models."""
-    frame, recipe = build_model_frame(spark, data_dir)
-    draft, predictors = draft_frame(spark, data_dir)
+    panel = build_panel_checkpoint(spark, data_dir)
+    frame, recipe = build_model_frame(spark, data_dir, panel=panel)
+    draft, predictors = draft_frame(spark, data_dir, panel)
     jobs = {
         "gbt": lambda: gbt_holdout(frame, recipe),
         "glm": lambda: glm_holdout(frame, recipe),
