@@ -33,10 +33,11 @@ def varying_columns(rows: DataFrame, columns: list[str]) -> list[str]:
 
 
 def gbt(features_col: str = "features", label: str = "daily_demand", max_depth: int = 5,
-        n_trees: int = 50, max_bins: int = 32, seed: int = SEED) -> GBTRegressor:
+        n_trees: int = 50, max_bins: int = 32, min_leaf_rows: int = 1, seed: int = SEED) -> GBTRegressor:
     """Gradient-boosted regression trees (squared loss)."""
     return GBTRegressor(featuresCol=features_col, labelCol=label, maxDepth=max_depth,
                         maxIter=n_trees, stepSize=0.1, maxBins=max_bins, seed=seed,
+                        minInstancesPerNode=min_leaf_rows,
                         predictionCol="prediction")
 
 

@@ -231,15 +231,23 @@ def correlation_ranking(rows: DataFrame, features: list[str], target: str,
             .where(F.col("rank") <= top_k))
 
 
-def with_training_mean(rows: DataFrame, column: str, target: str, weight: float = 20.0) -> DataFrame:
+def with_training_mean(rows: DataFrame, column: str, target: str, row_key: list[str], weight: float = 20.0,
+                       parts: int = 5) -> DataFrame:
     """``<column>_mean``: mean target of the training rows with the same value, for columns of any number of values.
 
     The mean of all training rows counts like ``weight`` further rows, so rare values stay near it and unseen
-    ones equal it. Nulls are a value of their own. The means are aggregated before they meet the rows.
+    ones equal it. A training row leaves out the fifth of rows that its key falls into, so it never
+    meets its own target. Nulls are a value of their own. The means are aggregated before they meet the rows.
     """
+    own_part = F.pmod(F.xxhash64(*row_key), F.lit(parts))
     training = rows.where(F.col("role") == TRAINING)
     overall = F.lit(training.agg(F.avg(target)).first()[0]).cast("double")
-    means = training.groupBy(F.col(column).alias("_value")).agg(
-        ((F.sum(target) + weight * overall) / (F.count(target) + weight)).alias("_mean"))
-    return (rows.join(means, F.col(column).eqNullSafe(F.col("_value")), "left")
-            .withColumn(f"{column}_mean", F.coalesce("_mean", overall)).drop("_value", "_mean"))
+    sums = training.groupBy(F.col(column).alias("_value"), own_part.alias("part")).agg(
+        F.sum(F.col(target).cast("double")).alias("total"), F.count(target).alias("n"))
+    sums = sums.groupBy("_value").agg(F.sum("total").alias("_total"), F.sum("n").alias("_n"),
+                                      F.collect_list(F.struct("part", "total", "n")).alias("_parts"))
+    own = F.when(F.col("role") == TRAINING, F.filter("_parts", lambda p: p["part"] == own_part)[0])
+    left_out = lambda name: F.coalesce(own[name], F.lit(0))
+    mean = (F.col("_total") - left_out("total") + weight * overall) / (F.col("_n") - left_out("n") + weight)
+    return (rows.join(sums, F.col(column).eqNullSafe(F.col("_value")), "left")
+            .withColumn(f"{column}_mean", F.coalesce(mean, overall)).drop("_value", "_total", "_n", "_parts"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandcast.models import pooled
 from demandcast.models.automl import AutoMLSearch
-from demandcast.operators import split
+from demandcast.operators import features, split
 from demandcast.plans import product_model
 from demandcast.plans.panels import build_product_panel
 from demandcast.session import cut_lineage
@@ -90,6 +90,19 @@ def test_past_demand_is_a_year_old(spark):
         assert row["past_season_mean"] == (pytest.approx(np.mean(season)) if season else None)
 
 
+def test_training_means_leave_out_the_row_itself(spark):
+    data = [(role, value, k, float(k * k)) for k, (role, value) in enumerate(
+        [("training", "a")] * 12 + [("training", None)] * 3 + [("testing", "a"), ("testing", "new"), ("testing", None)])]
+    rows = spark.createDataFrame(data, "role string, v string, id int, y double").withColumn("part", F.expr("pmod(xxhash64(id), 5)"))
+    found = features.with_training_mean(rows, "v", "y", ["id"], weight=2).collect()
+    overall = np.mean([y for role, _, _, y in data if role == "training"])
+    assert len(found) == len(data)
+    for row in found:
+        others = [r["y"] for r in found if r["role"] == "training" and r["v"] == row["v"]
+                  and (row["role"] == "testing" or r["part"] != row["part"])]
+        assert row["v_mean"] == pytest.approx((sum(others) + 2 * overall) / (len(others) + 2))
+
+
 def test_one_model_forecasts_every_product_series(spark, tiny_dir):
     panel = cut_lineage(build_product_panel(spark, tiny_dir))
     products = read_products(spark, tiny_dir)
