@@ -87,7 +87,9 @@ def measure_texts(texts: list[bytes], words: list[list[bytes]], min_repeat: int)
     """The columns of RESULT_SCHEMA but ``doc_id``, one row per text."""
     sizes = np.array([len(own) for own in words], "i8")
     text_of = np.repeat(np.arange(len(texts)), sizes)
-    numbers = pd.factorize(np.array([word for own in words for word in own], object))[0]
+    flat = [word for own in words for word in own]
+    word_bytes = np.fromiter(map(len, flat), "i8", len(flat))
+    numbers = pd.factorize(np.array(flat, object))[0]
     longest = repeat_lengths(numbers, text_of) if len(numbers) else np.zeros(0, "i8")
     windows = covered_words(np.where(longest >= WINDOW_WORDS, WINDOW_WORDS, 0))
     passages = covered_words(np.where(longest >= min_repeat, longest, 0))
@@ -104,14 +106,15 @@ def measure_texts(texts: list[bytes], words: list[list[bytes]], min_repeat: int)
         copies.append(len(lines) - len(set(lines)))
     return pd.DataFrame({"n_words": sizes, "word_chars": chars, "n_symbols": symbols, "n_dup_lines": copies,
                          "n_repeat_words": per_text(windows),
-                         "covered": per_text(passages) / np.maximum(sizes, 1), "longest_repeat": top})
+                         "covered": per_text(passages * word_bytes) / np.maximum(per_text(word_bytes), 1), "longest_repeat": top})
 
 
 def measure_repetition(docs: DataFrame, min_repeat: int = 8) -> DataFrame:
     """Word, symbol and repetition counts of every whole text.
 
-    ``covered`` is the share of words within repeated passages of at least
-    ``min_repeat`` words. Null and empty texts count zero throughout.
+    ``covered`` is the share of the text, by bytes of its words, within repeated
+    passages of at least ``min_repeat`` words. So a few long words weigh as much as
+    they fill. Null and empty texts count zero throughout.
     """
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -138,8 +141,8 @@ def repetition_rules(docs: DataFrame, min_words: int = 10, max_window_percent: i
 
     ``base_failed``: fewer than ``min_words`` words, or over
     ``max_window_percent`` percent of words in repeated five-word windows.
-    ``kept`` also needs at most ``max_covered`` of the words in repeated
-    passages of ``min_repeat`` words or more, none longer than ``max_repeat``.
+    ``kept`` also needs at most ``max_covered`` of the text, by size, in repeated
+    passages of ``min_repeat`` words or more, none longer than ``max_repeat`` words.
     One result row per row of ``docs``; null texts have no words and fail.
     """
     measured = measure_repetition(docs, min_repeat)

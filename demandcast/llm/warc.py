@@ -1,10 +1,12 @@
 """Fixity audit of web archive replicas by hash trees.
 
-Every record of an archive file has a hash; hashes of the records within a
-range of the file, in order of their offsets, make the hash of the range, and
-those of neighbouring ranges the hash of a larger one, up to one root per file.
-Two replicas are compared from the roots down: only below ranges that differ are
-smaller ranges looked at, so intact files cost one comparison.
+An index holds place and hash of every record of an archive file. The hashes of a range of consecutive
+records make the hash of the range, those of neighbouring ranges the hash of a larger one, up to one root
+per file. Two replicas are compared from the roots down: only within ranges that differ are smaller ranges
+looked at, so intact files cost one comparison.
+
+A range ends behind a record whose id meets a condition, not after so many bytes. So a lost or longer record
+changes its own ranges only, and those behind it still match, though all of them have moved.
 """
 
 from __future__ import annotations
@@ -16,74 +18,89 @@ from demandcast.session import cut_lineage
 
 
 def warc_records(pages: DataFrame, archives: int) -> DataFrame:
-    """Pages as records of ``archives`` WARC files: ``archive``, ``offset``, ``page_id``, ``record``.
+    """Pages as records of ``archives`` WARC files: ``archive``, ``page_id``, ``record``.
 
-    Records lie in the order of ``page_id`` without gaps. Null addresses and
-    pages give empty fields.
+    Null addresses and pages give empty fields.
     """
     body = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
                     F.lit("\r\n\r\n"))
-    so_far = Window.partitionBy("archive").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (pages.select(F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"), "page_id",
-                         F.concat(head.cast("binary"), body, F.lit(b"\r\n\r\n")).alias("record"))
-            .withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(so_far), F.lit(0))))
+    return pages.select(F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"), "page_id",
+                        F.concat(head.cast("binary"), body, F.lit(b"\r\n\r\n")).alias("record"))
+
 
+def record_index(records: DataFrame) -> DataFrame:
+    """``archive``, ``page_id``, ``offset`` and ``hash`` of every record, the records of a file in order of ``page_id``.
 
-def record_hashes(records: DataFrame) -> DataFrame:
-    """``archive``, ``offset``, ``page_id`` and ``hash`` of every record; a null record has hash ''."""
-    return records.select("archive", "offset", "page_id", F.coalesce(F.sha2("record", 256), F.lit("")).alias("hash"))
+    Only lengths and hashes are shuffled, never the records. A null record has no bytes and the hash ''.
+    """
+    narrow = records.select("archive", "page_id", F.coalesce(F.octet_length("record"), F.lit(0)).alias("length"),
+                            F.coalesce(F.sha2("record", 256), F.lit("")).alias("hash"))
+    before = Window.partitionBy("archive").orderBy("page_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    return narrow.select("archive", "page_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "hash")
 
 
-def hash_tree(hashes: DataFrame, leaf_bytes: int, fanout: int, levels: int) -> list[DataFrame]:
-    """Hashes of offset ranges from ``leaf_bytes`` up, each level ``fanout`` times as wide.
+def hash_tree(index: DataFrame, widths: list[int]) -> tuple[DataFrame, list[DataFrame]]:
+    """The index with the number of each record's smallest range (``node``), and the tree, smallest ranges first.
 
-    Each level has ``archive``, ``node`` (number of the range) and ``hash``. A
-    range holds at most ``leaf_bytes`` bytes of records, or ``fanout`` ranges.
+    A range of a level holds ``widths[level]`` records on average; each width divides the next, so ranges
+    nest. A level has ``archive``, ``node``, ``parent`` and ``hash``; the last one has a root per archive.
     """
-    tree, below = [], hashes.select("archive", F.col("offset").alias("place"), "hash")
-    for level in range(levels):
-        width = fanout if level else leaf_bytes
-        children = F.array_sort(F.collect_list(F.struct("place", "hash")))
-        joined = F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["place"], c["hash"])), ",")
-        below = cut_lineage(below.withColumn("node", F.floor(F.col("place") / width))
-                            .groupBy("archive", "node").agg(F.sha2(joined, 256).alias("hash")))
-        tree.append(below)
-        below = below.withColumnRenamed("node", "place")
-    return tree
-
-
-def differing(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows by ``keys`` whose hashes differ or that only one side has, with both hashes."""
-    return (one.select(*keys, F.col("hash").alias("hash_a"))
-            .join(other.select(*keys, F.col("hash").alias("hash_b")), keys, "full_outer")
-            .where(~F.col("hash_a").eqNullSafe(F.col("hash_b"))))
-
-
-def audit_replicas(one: DataFrame, other: DataFrame, leaf_bytes: int = 1 << 20, fanout: int = 16) -> DataFrame:
-    """Records in which two replicas of the same archives differ.
-
-    Both have ``archive``, ``offset``, ``page_id`` and ``record``; other columns
-    are ignored. Returns ``archive``, ``offset``, ``page_id``, ``status``
-    (``changed``, ``missing`` from the second or ``extra`` in it) and both
-    hashes. Equal replicas, empty ones too, give no rows.
+    before = Window.partitionBy("archive").orderBy("offset", "page_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    ends = lambda width: F.when(F.pmod(F.xxhash64("page_id"), F.lit(width)) == 0, 1).otherwise(0)
+    nodes = [f"node_{level}" for level in range(len(widths))]
+    placed = cut_lineage(index.select("*", *[F.coalesce(F.sum(ends(width)).over(before), F.lit(0)).alias(node)
+                                             for width, node in zip(widths, nodes)]))
+    below, place, tree = placed, F.struct("offset", "page_id", "hash"), []
+    for level, node in enumerate([*nodes, None]):
+        above = nodes[level + 1:]
+        number = F.col(node) if node else F.lit(0)
+        ordered = F.transform(F.array_sort(F.collect_list(place)), lambda child: child["hash"])
+        below = cut_lineage(below.groupBy("archive", number.cast("long").alias("node"), *above)
+                            .agg(F.sha2(F.array_join(ordered, ","), 256).alias("hash")))
+        tree.append(below.select("archive", "node", (F.col(above[0]) if above else F.lit(0)).cast("long").alias("parent"), "hash"))
+        place = F.struct("node", "hash")
+    return placed.select("archive", "page_id", "offset", "hash", F.col(nodes[0]).cast("long").alias("node")), tree
+
+
+def unmatched(sides: list[DataFrame]) -> list[DataFrame]:
+    """The ranges of either side whose hash the other has more or less often in the same archive."""
+    signed = [side.select("archive", "hash", F.lit(sign).alias("sign")) for side, sign in zip(sides, (1, -1))]
+    uneven = cut_lineage(signed[0].unionByName(signed[1]).groupBy("archive", "hash").agg(F.sum("sign").alias("more"))
+                         .where("more <> 0").select("archive", "hash"))
+    return [side.join(uneven, ["archive", "hash"], "left_semi") for side in sides]
+
+
+def differing_records(sides: list[DataFrame]) -> DataFrame:
+    """Records that only one side has; two with the same archive and id, one from each side, are one changed record."""
+    both = sides[0].withColumn("side", F.lit("a")).unionByName(sides[1].withColumn("side", F.lit("b")))
+    copy = F.row_number().over(Window.partitionBy("archive", "page_id", "hash", "side").orderBy("offset"))
+    alone = (both.withColumn("copy", copy).groupBy("archive", "page_id", "hash", "copy")
+             .agg(F.count("*").alias("sides"), F.min("side").alias("side"), F.min("offset").alias("offset")).where("sides = 1"))
+    turn = F.row_number().over(Window.partitionBy("archive", "page_id", "side").orderBy("offset", "hash"))
+    value = lambda column, side: F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{column}_{side}")
+    return (alone.withColumn("turn", turn).groupBy("archive", "page_id", "turn")
+            .agg(*[value(column, side) for column in ("offset", "hash") for side in "ab"]).drop("turn"))
+
+
+def audit_replicas(one: DataFrame, other: DataFrame, leaf_records: int = 64, fanout: int = 16) -> DataFrame:
+    """Records in which two replicas of the same archives differ, given the index of each.
+
+    An index has ``archive``, ``page_id``, ``offset`` and ``hash``; other columns are ignored. Returns
+    ``archive``, ``page_id``, ``status`` (``changed``, ``missing`` from the second or ``extra`` in it), and both
+    offsets and hashes. Records that only moved are not reported. Equal replicas, empty ones too, give no rows.
     """
-    hashes = [cut_lineage(record_hashes(records)) for records in (one, other)]
-    reach = max(h.agg(F.max("offset")).first()[0] or 0 for h in hashes)
-    levels = 1
-    while leaf_bytes * fanout ** (levels - 1) <= reach:
-        levels += 1
-    trees = [hash_tree(h, leaf_bytes, fanout, levels) for h in hashes]
-    suspects = differing(trees[0][-1], trees[1][-1], ["archive", "node"]).select("archive", "node")
-    for level in range(levels - 2, -1, -1):
-        parents = suspects.withColumnRenamed("node", "parent")
-        below = [tree[level].withColumn("parent", F.floor(F.col("node") / fanout))
-                 .join(parents, ["archive", "parent"], "left_semi") for tree in trees]
-        suspects = cut_lineage(differing(*below, ["archive", "node"]).select("archive", "node"))
-    below = [h.withColumn("node", F.floor(F.col("offset") / leaf_bytes))
-             .join(suspects, ["archive", "node"], "left_semi") for h in hashes]
-    status = (F.when(F.col("hash_b").isNull(), "missing").when(F.col("hash_a").isNull(), "extra")
-              .otherwise("changed"))
-    return differing(*below, ["archive", "offset", "page_id"]).select(
-        "archive", "offset", "page_id", status.alias("status"), "hash_a", "hash_b")
+    indexes = [side.select("archive", "page_id", "offset", "hash") for side in (one, other)]
+    largest = indexes[0].groupBy("archive").count().agg(F.max("count")).first()[0] or 0
+    widths = [leaf_records]
+    while widths[-1] * fanout < largest:
+        widths.append(widths[-1] * fanout)
+    placed, trees = zip(*[hash_tree(index, widths) for index in indexes])
+    suspects = unmatched([tree[-1] for tree in trees])
+    inside = lambda rows, parents, key: rows.join(parents.select("archive", F.col("node").alias(key)), ["archive", key], "left_semi")
+    for level in range(len(widths) - 1, -1, -1):
+        suspects = unmatched([inside(tree[level], above, "parent") for tree, above in zip(trees, suspects)])
+    found = differing_records([inside(rows, above, "node").drop("node") for rows, above in zip(placed, suspects)])
+    status = F.when(F.col("hash_b").isNull(), "missing").when(F.col("hash_a").isNull(), "extra").otherwise("changed")
+    return found.select("archive", "page_id", status.alias("status"), "offset_a", "offset_b", "hash_a", "hash_b")
