@@ -27,37 +27,85 @@ EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Labelled lines, invented for training: [kind:text] marks personal data.
-EXAMPLES = """
-Call me on [phone:(555) 010-7788] after lunch.
-Our office: [phone:555-010-2231], open until 6.
-Fax [phone:555.010.9912] or write to us.
-You can reach Ann at [phone:(030) 555 0134] today
-Tel. [phone:0555 010 443] and ask for the desk.
-Phone [phone:(017) 555-7713], room 12.
-the number is [phone:555 010 8890] as before
-Write to [email:jo.doe @ example.com] for details.
-Send it to [email:info (at) example.org] please.
-Mail [email:sales [at] example.net] by 5 May 2014.
-Contact [email:kim_lee@example.com] or call.
-The server [email:ops@example.org] answered.
-Login from [ip:192.0.2.14] at 10:45.
-Host [ip:198.51.100.7] was down for 3 days.
-Blocked [ip:203.0.113.250] twice
-Card [card:4000 0000 0000 0002] was charged 30.50.
-Paid with [card:5555-5555-5555-4444], thank you.
-Use [card:4111.1111.1111.1111] for the test.
-In 2014 we sold 1,200 units, 30% more than in 2013.
-The meeting is on 2015-03-12 at 14:30 in room 204.
-Version 2.10.3 fixes 17 errors; see page 145.
-Order 20145578 has 3 items for 45.90 each.
-Chapter 3.2 lists 1500 words (about 12 pages).
-It took 35-40 minutes and cost $ 1,250.00 in all.
-Between 1914-1918 and 1939-1945 the town lost 4,000 people.
-Part no. 555-12 fits models 300, 310 and 320.
-The score was 3-2 (1-1) after 90 minutes.
-Add 250 g flour, 2 eggs and 100 ml milk.
+# Sentences for training, invented; {} takes personal data of any kind, each # a digit.
+SENTENCES = """
+Call me on {} after lunch.
+Our office: {}, open until 6.
+Fax or mail: {}
+You can reach Ann at {} today
+Please use {} and ask for the desk, room ##.
+the one we have is {} as before
+{} is what the file says.
+{} - answered within # days
+Write to ({}) for details.
+Ask for "{}" at the door; it is new since 20##.
+Old: {}; new: {}.
+* {}
+- {}
+She has {} (old) and {} (new)
+Contact {} or {} by # May 20##.
+Blocked {} twice at ##:##
+Paid with {}, thank you: ##.## in all.
+Order ###### was sent to {} on 20##-##-##.
+name=Kim; contact={}; visits=##
 """.strip().split("\n")
+PLAIN_SENTENCES = """
+In 20## we sold #,### units, ##% more than in 19##.
+The meeting is on 20##-##-## at ##:## in room ###.
+Version #.##.# fixes ## errors; see page ###.
+Release #.#.# of 20## follows #.#.#.
+Order ######## has # items for ##.## each.
+Chapter #.# lists #### words (about ## pages).
+It took ##-## minutes and cost $ #,###.## in all.
+Between 19##-19## and 19##-19## the town lost #,### people.
+Part no. ###-## fits models ###, ### and ###.
+The score was #-# (#-#) after ## minutes.
+Add ### g flour, # eggs and ### ml milk.
+Meet us (at noon) on ##/##/20## [at the gate].
+Rows ### ### and ### ### are empty.
+The sum of ##.## and ###.### is ###.###
+ISBN ###-#-##-######-#, ### pages, 20##
+Lot ##########, shelf ##, ##.##.20##
+@kim wrote ## notes @ # each.
+Serial ####-###-## (####) from ####
+""".strip().split("\n")
+PHONE_FORMS = ["(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "(0##) ### ####", "(0##) ###-####",
+               "0### ### ###", "+1 (###) ###-####", "+## ## #### ####", "+## ### ### ###"]
+CARD_FORMS = ["#### #### #### ####", "####-####-####-####", "####.####.####.####", "################", "#### ###### #####"]
+MAIL_SIGNS = ["@", "@", " @ ", " (at) ", " [at] "]
+MAIL_NAMES = ["jo", "ann.lee", "kim_r", "sales", "info", "M.Brown", "web-team", "ops7", "lee+news"]
+MAIL_HOSTS = ["example.com", "example.org", "mail.example.net", "my-shop.example", "EXAMPLE.COM"]
+TRAINING_LINES = 300
+
+
+def with_digits(form: str, random: np.random.Generator) -> str:
+    """The form with a random digit for each #."""
+    return re.sub("#", lambda _: str(random.integers(10)), form)
+
+
+def invented(kind: str, random: np.random.Generator) -> str:
+    """Made-up personal data of a kind, in one of its usual forms."""
+    if kind == "email":
+        return "".join(map(random.choice, (MAIL_NAMES, MAIL_SIGNS, MAIL_HOSTS)))
+    if kind == "ip":
+        return ".".join(map(str, random.integers(0, 256, 4)))
+    if kind == "phone":
+        return with_digits(random.choice(PHONE_FORMS), random)
+    start = with_digits(random.choice(CARD_FORMS), random)[:-1]
+    return next(start + last for last in "0123456789" if passes_luhn(re.sub("[^0-9]", "", start + last)))
+
+
+def labelled_lines(n: int = TRAINING_LINES, sentences: list[str] = SENTENCES, plain: list[str] = PLAIN_SENTENCES,
+                   seed: int = 1) -> list[str]:
+    """Lines in which [kind:text] marks personal data; every third line has none."""
+    random = np.random.default_rng(seed)
+    lines = []
+    for k in range(n):
+        line = with_digits(random.choice(sentences if k % 3 else plain), random)
+        mark = lambda _: "[{}:{}]".format(kind := random.choice(KINDS), invented(kind, random))
+        lines.append(re.sub(r"\{\}", mark, line))
+    return lines
+
 
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 OFFSETS = (-3, -2, -1, 0, 1, 2, 3)
@@ -97,7 +145,7 @@ def _soft(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(values - top).sum(axis)) + top.squeeze(axis)
 
 
-def train_field(examples: list[str] = EXAMPLES, steps: int = 250, rate: float = 0.1,
+def train_field(examples: list[str], steps: int = 250, rate: float = 0.1,
                 penalty: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
     """Weights of shapes and of label changes that make the labelled lines most likely (Adam)."""
     rows, truth = [], []
@@ -127,7 +175,8 @@ def train_field(examples: list[str] = EXAMPLES, steps: int = 250, rate: float =
         error = labels[gold] - expected
         slope = np.zeros_like(weights)
         for k in range(len(OFFSETS)):
-            np.add.at(slope[k], around[:, :, k], error)
+            for label in range(n):
+                slope[k, :, label] = np.bincount(around[:, :, k].ravel(), error[:, :, label].ravel(), SHAPES)
         slope_change = np.zeros_like(change)
         for k in range(1, width):
             pair = np.exp(ahead[k - 1][:, :, None] + change + (scores[:, k] + behind[k])[:, None, :]
@@ -238,16 +287,17 @@ def field_spans(texts: list[str], weights: np.ndarray, change: np.ndarray,
     return found
 
 
-def find_personal_data(docs: DataFrame, examples: list[str] = EXAMPLES) -> DataFrame:
+def find_personal_data(docs: DataFrame, examples: list[str] | None = None) -> DataFrame:
     """Spans of personal data in every whole text.
 
     Returns per row of ``docs``: ``doc_id``, ``base`` (pattern matches) and
     ``spans`` (also what the field adds where no pattern matched), arrays of
     (``kind``, ``start``, ``end``) by kind as in KINDS, then start; places are
     in characters, the end exclusive. Null and empty texts have none; other
-    columns are ignored. The field is trained once, on ``examples``.
+    columns are ignored. The field is trained once, on ``examples``
+    (by default ``labelled_lines()``).
     """
-    weights, change = train_field(examples)
+    weights, change = train_field(labelled_lines() if examples is None else examples)
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
