@@ -11,9 +11,10 @@ from demandcast.llm.components import component_labels
 from demandcast.llm.minhash import PARITY_BITS
 from demandcast.session import cut_lineage
 
-CENTRE_TURNS = 2
+CENTRE_TURNS = 3
+DRAWS = 3  # centres of a band in each turn but the first
 MARGIN = 5.0  # standard deviations by which two sketches may differ more than those of sets at the limit
-# Bands with more unlinked members than this are divided by a second band.
+# The comparisons of a band with more unlinked members than this are dealt to several tasks.
 LARGE_BAND = 1_000
 
 
@@ -32,7 +33,8 @@ def shared_bands(banded: DataFrame, broadcast_rows: int) -> DataFrame:
 def near(one: str, other: str, similarity: float) -> Column:
     """Whether two sets may be similar, by their sizes and by the parity bits in which their sketches differ.
 
-    ``one`` and ``other`` name structs or tables with ``size`` and ``sketch``.
+    ``one`` and ``other`` name structs or tables with ``size`` and ``sketch``. Sketches never differ in
+    more bits than there are unshared elements, and those of large sets in fewer, as elements meet on a bit.
     """
     sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
     unshared = (sizes[0] + sizes[1]) * ((1 - similarity) / (1 + similarity))  # at the limit
@@ -41,7 +43,7 @@ def near(one: str, other: str, similarity: float) -> Column:
     odd = sum((F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k]))
                for k in range(PARITY_BITS // 64)), F.lit(0))
     return ((F.least(*sizes) >= F.greatest(*sizes) * similarity)
-            & (odd <= (1 - even) * (PARITY_BITS / 2) + 1 + MARGIN * F.sqrt(variance)))
+            & (odd <= F.least(unshared + 1e-3, (1 - even) * (PARITY_BITS / 2) + 1 + MARGIN * F.sqrt(variance))))
 
 
 def band_links(shared: DataFrame, sketches: DataFrame, similarity: float,
@@ -52,35 +54,37 @@ def band_links(shared: DataFrame, sketches: DataFrame, similarity: float,
     are stored tables; ``confirm`` returns those of the pairs ``a``, ``b`` that are similar.
     """
     links = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    # Each turn draws a centre for every band that still joins several groups, and compares each
-    # member with one centre only: the one with which it shares most bands.
+    # Each turn draws centres for every band that still joins several groups. In the first turn a member
+    # is compared with one centre only, the one with which it shares most bands; later with all it meets.
     for turn in range(CENTRE_TURNS + 1):
         grouped = cut_lineage(shared.join(component_labels(links), "node", "left")
                               .select("value", "node", F.coalesce("component", "node").alias("group")))
-        drawn = F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))) if turn else F.min(F.struct("node", "group"))
-        several = (grouped.groupBy("value").agg(drawn.alias("centre"), F.min("group").alias("least"), F.max("group").alias("most"),
-                                                F.count("*").alias("members")).where("least < most").drop("least", "most"))
+        member = F.struct("node", "group")
+        drawn = [F.min_by(member, F.xxhash64("node", F.lit(turn * DRAWS + k))) for k in range(DRAWS)] if turn else [F.min(member)]
+        several = (grouped.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("centres"), F.min("group").alias("least"),
+                                                F.max("group").alias("most"), F.count("*").alias("members"))
+                   .where("least < most").drop("least", "most"))
         rest = cut_lineage(grouped.join(several, "value"))
         if turn == CENTRE_TURNS:
             break
-        nearest = (rest.where("group <> centre.group").groupBy("node", "centre.node").count().toDF("a", "b", "bands")
-                   .groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b")))
-        pairs = (nearest.join(sketches.select(F.col("node").alias("a"), F.struct("size", "sketch").alias("one")), "a")
+        met = (rest.select("node", "group", F.explode("centres").alias("centre")).where("group <> centre.group")
+               .groupBy("node", "centre.node").count().toDF("a", "b", "bands"))
+        if not turn:
+            met = met.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
+        pairs = (met.join(sketches.select(F.col("node").alias("a"), F.struct("size", "sketch").alias("one")), "a")
                  .join(sketches.select(F.col("node").alias("b"), F.struct("size", "sketch").alias("two")), "b")
                  .where(near("one", "two", similarity)).select("a", "b"))
         links = cut_lineage(links.union(confirm(pairs)))
-    # All pairs that are left: members of a band in different groups whose sketches are near. A pair
-    # is taken at the first band it shares; in a large band its members must share a second one.
+    # All pairs that are left: members of a band in different groups whose sketches are near, each pair
+    # at the first band it shares. One side of a large band is dealt out, the other goes to every part.
     bands = rest.groupBy("node").agg(F.array_sort(F.collect_set("value")).alias("bands"))  # as many as a node has
-    rest = rest.join(bands, "node").join(sketches, "node")
-    second = (F.when(F.col("members") > LARGE_BAND, F.array_remove("bands", F.col("value")))
-              .otherwise(F.array(F.lit(None).cast("long"))))
-    rest = cut_lineage(rest.select("node", "group", "size", "sketch", "bands", "value", F.explode(second).alias("second")))
-    common = F.array_intersect("l.bands", "r.bands")
-    left, right = rest.alias("l"), rest.alias("r")
-    pairs = (left.join(right, (F.col("l.value") == F.col("r.value")) & F.col("l.second").eqNullSafe(F.col("r.second"))
-                       & (F.col("l.group") < F.col("r.group")) & near("l", "r", similarity)
-                       & (F.get(common, F.lit(0)) == F.col("l.value"))
-                       & F.coalesce(F.get(common, F.lit(1)) == F.col("l.second"), F.lit(True)))
+    parts = F.ceil(F.col("members") / LARGE_BAND).cast("int")
+    rest = cut_lineage(rest.join(bands, "node").join(sketches, "node")
+                       .select("node", "group", "size", "sketch", "bands", "value", parts.alias("parts")))
+    left = rest.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).alias("l")
+    right = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("r")
+    first = F.get(F.array_intersect("l.bands", "r.bands"), F.lit(0))
+    pairs = (left.join(right, (F.col("l.value") == F.col("r.value")) & (F.col("l.part") == F.col("r.part"))
+                       & (F.col("l.group") < F.col("r.group")) & near("l", "r", similarity) & (first == F.col("l.value")))
              .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")))
     return links.union(confirm(pairs))
