@@ -85,6 +85,14 @@ def test_duplicate_report_flags_disagreeing_copies(spark):
     assert out[2].differing is True and out[2].order_demand == "7" and out[2].source_file == "a"
 
 
+def test_only_repeated_deliveries_are_grouped_with_their_texts(spark):
+    ts = dt.datetime(2017, 1, 2)
+    rows = [(k, "P1", "W", "C1", "2012/7/27", "5", ts, "f.csv") for k in [None, None, 1, 2, 2, *range(3, 50)]]
+    report = cleaning.duplicate_deliveries(spark.createDataFrame(rows, ORDER_LINE_SCHEMA))
+    assert {(r.line_id, r.copies) for r in report.collect()} == {(None, 2), (2, 2)}
+    assert "LeftSemi" in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 CALENDAR_ROWS = {
     D(2015, 12, 8): dict(index_num=1449532800, year_iso=2015, half=2, quarter=4, wday=3, qday=69,
                          yday=342, mweek=2, week=49, week_iso=50, mday7=2),
