@@ -140,3 +140,8 @@ def test_files_keep_line_breaks_and_spaces_at_the_ends(spark, scratch_dir):
     assert lines == '0,"two\nlines"\n1, P2 \n2,"say ""hi"", twice"\n3,""\n4,\n5,plain\n6,"\r\n"\n7,é\n'
     back = {r["id"]: r["text"] for r in csv.read_csv(spark, path, rows.schema).collect()}
     assert back == dict(enumerate(texts))
+
+
+def test_large_tables_become_several_files(spark, scratch_dir):
+    path = csv.write_csv(spark.range(2_500_000).coalesce(1), f"{scratch_dir}/long")
+    assert len(glob.glob(f"{path}/part-*")) == 3
