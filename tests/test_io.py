@@ -145,3 +145,12 @@ def test_files_keep_line_breaks_and_spaces_at_the_ends(spark, scratch_dir):
 def test_large_tables_become_several_files(spark, scratch_dir):
     path = csv.write_csv(spark.range(2_500_000).coalesce(1), f"{scratch_dir}/long")
     assert len(glob.glob(f"{path}/part-*")) == 3
+
+
+def test_refresher_parses_lines_once_for_all_runs(spark, tiny_dir, scratch_dir, monkeypatch):
+    parsed, valid_lines = [], runs.cleaning.valid_lines
+    monkeypatch.setattr(runs.cleaning, "valid_lines", lambda lines: parsed.append(1) or valid_lines(lines))
+    refresher = runs.PanelRefresher(spark, read_order_lines(spark, tiny_dir), scratch_dir + "/state")
+    for year in (2013, 2014):
+        refresher.run(dt.datetime(year, 12, 31))
+    assert len(parsed) == 1 and refresher.panel().count() > 0
