@@ -70,6 +70,19 @@ def test_smoothing_search_reaches_the_least_error():
         assert np.allclose(forecast, level[0] + days * slope[0] + seasonal[0][(len(y) + days - 1) % 7])
 
 
+def test_smoothing_search_hardly_repeats_parameters():
+    y = np.random.default_rng(3).poisson(2.0, 200) * 10.0
+    starts = np.stack([local._ets_grid(form)[0] for form in local.ETS_FORMS])
+    seen = []
+
+    def squared_errors(rows, start):
+        seen.extend(zip(start.tolist(), map(tuple, rows.round(11).tolist())))
+        return local._ets_sse(y, *rows.T, 7)[0]
+
+    local._ets_refine(y, starts, 7, squared_errors)
+    assert len(seen) > 300 and len(set(seen)) > 0.95 * len(seen)
+
+
 def test_degenerate_series_fall_back():
     assert local.ets_fit_forecast(np.full(40, 3.0), 2)[0] == "level"
     assert local.arima_fit_forecast(np.array([1.0, 2.0]), 2)[3] == "fallback_mean"
