@@ -19,31 +19,34 @@ def _star(links: DataFrame, upward: bool) -> DataFrame:
         ends = ends.union(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
     least = (ends.groupBy("node").agg(F.min("other").alias("least"))
              .select("node", F.least("node", "least").alias("least")))
-    moved = ends.where(F.col("other") > F.col("node")) if upward else ends
-    moved = moved.join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
-    if not upward:
-        moved = moved.union(least.select("node", "least"))
+    if upward:
+        moved = ends.where(F.col("other") > F.col("node")).join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+        return moved.where(F.col("a") != F.col("b"))  # at most one for each link
+    moved = ends.join(least, "node").select(F.explode(F.array("other", "node")).alias("a"), F.col("least").alias("b"))
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has either larger neighbours only or a single, smaller one."""
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
+    ends = ends.union(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    around = ends.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+    return around.where("least < node AND least < most").count() == 0
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node of its component.
 
     ``links`` has two columns of numbers, in any order, repeated or not; links
     with a null end and of a node to itself are ignored. Returns ``node`` and
     ``component``, one row per node of a component of two or more. Alternates
-    two star contractions until the links stop changing, which takes about
-    log(n) rounds; each round is stored in the shared checkpoint folder.
+    two star contractions until each component is a star around its smallest
+    node, which takes about log(n) rounds; each round is stored in the shared
+    checkpoint folder.
     """
     a, b = (F.col(c) for c in links.columns)
-    links = cut_lineage(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-                        .distinct())
-    state = None
-    while True:
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
-            break
-        state = seen
+    links = cut_lineage(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")))
+    while not _settled(links):
         links = cut_lineage(_star(_star(links, upward=True), upward=False))
     roots = links.select(F.col("b").alias("a"), "b")
     return links.union(roots).distinct().toDF("node", "component")

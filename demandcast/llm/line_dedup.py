@@ -12,6 +12,7 @@ a billion distinct lines two share one by chance once in 37 corpora).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -135,10 +136,11 @@ def candidate_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) of lines whose shingle sets are at least so similar (Jaccard)."""
-    def shingles(text: str) -> set[str]:
-        return {text[k:k + SHINGLE] for k in range(len(text) - SHINGLE + 1)}
-
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @lru_cache(maxsize=256)  # pairs of the same line follow one another
+        def shingles(text: str) -> set[str]:
+            return {text[k:k + SHINGLE] for k in range(len(text) - SHINGLE + 1)}
+
         for frame in frames:
             keep = []
             for left, right in zip(frame["left"], frame["right"]):
